@@ -23,4 +23,4 @@ def uniform(seed: int, *cols) -> Column:
     recomputed task after a lost executor draws the same numbers.
     """
     h = F.xxhash64(F.lit(seed), *cols)
-    return F.bitwise_and(h, F.lit(_MANTISSA)).cast("double") / F.lit(float(_MANTISSA + 1))
+    return h.bitwiseAND(F.lit(_MANTISSA)).cast("double") / F.lit(float(_MANTISSA + 1))
