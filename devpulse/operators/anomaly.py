@@ -87,3 +87,10 @@ def at_risk_timelines(labelled: DataFrame, top: DataFrame, k: int = 3) -> DataFr
     chosen = F.broadcast(top.where(F.col("rank") <= k).select("developer"))
     return labelled.join(chosen, "developer", "left_semi").select(
         "developer", "event_date", "repo_name", "commits", "label")
+
+
+def top_k(df: DataFrame, value: str, tie_keys, k: int = 5) -> DataFrame:
+    """The k rows with the largest ``value``, ties broken by ``tie_keys`` ascending, ranked 1..k."""
+    order = [F.col(value).desc(), *tie_keys]
+    top = df.orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
