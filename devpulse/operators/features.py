@@ -43,7 +43,7 @@ def active_developers(day_totals: DataFrame, min_days: int = 8) -> DataFrame:
 
 
 def lag_features(daily_cal: DataFrame, features: Sequence[str] = schemas.LAG, n: int = 5,
-                 order: Sequence[str] = ("event_date", "repo_name")) -> DataFrame:
+                 order: Sequence[str] = ("event_date", "repo_name"), keep: Sequence[str] = ()) -> DataFrame:
     """``{f}_lag{k}``: the feature from the k-th previous row of the developer, date gaps ignored.
 
     Rows are ordered by ``order`` within each developer. Rows with fewer than n
@@ -53,7 +53,7 @@ def lag_features(daily_cal: DataFrame, features: Sequence[str] = schemas.LAG, n:
     w = Window.partitionBy("developer").orderBy(*order)
     lags = {f"{f}_lag{k}": F.lag(F.col(f), k).over(w).cast("long") for f in features for k in range(1, n + 1)}
     out = daily_cal.select("developer", "event_date", "repo_name", "commits",
-                           *[c.alias(name) for name, c in lags.items()],
+                           *[c.alias(name) for name, c in lags.items()], *keep,
                            F.row_number().over(w).alias("_row"))
     return out.where(F.col("_row") > n).drop("_row")
 
