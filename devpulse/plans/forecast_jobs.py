@@ -173,3 +173,13 @@ def multi_week_forecast(spark: SparkSession, data_dir: str, horizon: int = 3, ro
             F.greatest(F.lit(0.0), F.col("prediction")).alias("prediction"), "mae", "r2")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def explain_predictions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Exact Shapley attributions of the gbt preset's log-space output for every feature row."""
+    from ..operators import explain
+    rows = model_rows(spark, data_dir)
+    _, fitted = _predict(spark, data_dir, ("gbt",), root, rows)
+    ensemble = explain.read_ensemble(spark, f"{_models_dir(spark, root)}/gbt/model")
+    leaves, base = explain.leaf_tables(ensemble)
+    return explain.explain_rows(rows, forecast.TABULAR_FEATURES, leaves, base)
