@@ -52,7 +52,6 @@ def value_ranks(df: DataFrame, col: str, per_range: int = DEFAULT_VALUES_PER_RAN
     smaller value; ``values_before`` distinct values smaller than it.
     """
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("cnt"))
-    counts = counts.persist()
     points = _split_points(counts, col, per_range)
     counts_r = counts.withColumn("_range", _range_of(col, points))
     # One row per range: at most len(points) + 1 rows, so a tiny ordered window is safe.
