@@ -16,7 +16,6 @@ JVM handle is needed.
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Sequence
 
@@ -52,47 +51,57 @@ def read_ensemble(spark: SparkSession, model_path: str) -> list:
     return [((weights or {}).get(t, 1.0), trees[t]) for t in sorted(trees)]
 
 
-def _subset_weight(s: int, p: int) -> float:
-    return math.factorial(s) * math.factorial(p - s - 1) / math.factorial(p)
+def _size_weights(p: int) -> np.ndarray:
+    """Shapley weights s! (p - s - 1)! / p! for coalition sizes s = 0..p-1."""
+    return np.array([math.factorial(s) * math.factorial(p - s - 1) / math.factorial(p) for s in range(p)])
+
+
+def _pattern_table(z: np.ndarray) -> np.ndarray:
+    """Shapley values of the leaf game for every bit pattern of satisfied features, per unit leaf value.
+
+    For feature i the sum over coalitions S of the other features of
+    w(|S|) prod_{j in S} o_j prod_{j not in S} z_j is read off the coefficients
+    of prod_{j != i} (z_j + o_j t); the product is built for all 2^p patterns at once.
+    """
+    p = len(z)
+    masks = np.arange(1 << p)
+    o = ((masks[:, None] >> np.arange(p)[None, :]) & 1).astype(float)
+    w = _size_weights(p)
+    table = np.zeros((1 << p, p))
+    for i in range(p):
+        poly = np.zeros((1 << p, p))
+        poly[:, 0] = 1.0
+        for j in range(p):
+            if j == i:
+                continue
+            shifted = np.zeros_like(poly)
+            shifted[:, 1:] = poly[:, :-1]
+            poly = poly * z[j] + shifted * o[:, [j]]
+        table[:, i] = (poly * w[None, :]).sum(axis=1) * (o[:, i] - z[i])
+    return table
 
 
 def leaf_tables(ensemble) -> tuple[list, float]:
-    """Per leaf: (features, conditions, table[pattern, i] already times weight × value); and the base value."""
+    """Per leaf: (features, conditions, table[pattern, i] times tree weight and leaf value); and the base value."""
     leaves = []
     base = 0.0
     for weight, nodes in ensemble:
         root = min(nodes)
-
-        def walk(nid, conds, share):
-            nonlocal base
+        stack = [(root, [], 1.0)]
+        while stack:
+            nid, conds, share = stack.pop()
             node = nodes[nid]
             if node["left"] < 0:
-                base_contrib = weight * node["pred"] * share
                 feats = sorted({c[0] for c in conds})
-                p = len(feats)
-                z = np.array([np.prod([c[3] for c in conds if c[0] == f]) for f in feats]) if p else np.zeros(0)
-                table = np.zeros((1 << p, p))
-                for m in range(1 << p):
-                    o = np.array([(m >> j) & 1 for j in range(p)], dtype=float)
-                    for i in range(p):
-                        others = [j for j in range(p) if j != i]
-                        total = 0.0
-                        for size in range(p):
-                            for subset in itertools.combinations(others, size):
-                                term = _subset_weight(size, p)
-                                for j in others:
-                                    term *= o[j] if j in subset else z[j]
-                                total += term
-                        table[m, i] = total * (o[i] - z[i])
+                z = np.array([np.prod([c[3] for c in conds if c[0] == f]) for f in feats])
+                table = _pattern_table(z) if feats else np.zeros((1, 0))
                 leaves.append((feats, conds, weight * node["pred"] * table))
-                base += base_contrib
-                return
+                base += weight * node["pred"] * share
+                continue
             parent = node["count"] or 1
             for child, is_left in ((node["left"], True), (node["right"], False)):
                 ratio = (nodes[child]["count"] or 0) / parent
-                walk(child, conds + [(node["feat"], is_left, node["thr"], ratio)], share * ratio)
-
-        walk(root, [], 1.0)
+                stack.append((child, conds + [(node["feat"], is_left, node["thr"], ratio)], share * ratio))
     return leaves, base
 
 

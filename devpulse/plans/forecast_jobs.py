@@ -10,6 +10,7 @@ from ..session import checkpoint_root, warehouse_root
 from ..sources.models import save_pipeline
 from ..sources.tables import replace_table
 from . import feature_jobs, inputs
+from .parallel import run_all
 
 MODELS = ("ols", "ridge", "tree", "forest", "gbt", "gbt_xgb")
 
@@ -30,19 +31,24 @@ def mean_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.mean_baseline(split)
 
 
-def _predict(spark, data_dir, names, root=None, rows=None):
+def _predict(spark, data_dir, names, root=None, rows=None, parallelism: int = 4):
+    """Fit the named presets (concurrently) on one split; returns (stacked predictions, fitted models)."""
     checkpoint_root(spark)
+    if rows is None or ("gbt_xgb" in names and "developer_code" not in rows.columns):
+        rows = model_rows(spark, data_dir, with_codes="gbt_xgb" in names)
+
+    def task(name):
+        def fit():
+            feats = forecast.TABULAR_FEATURES + (("developer_code",) if name == "gbt_xgb" else ())
+            model, pred = forecast.fit_and_predict(rows, name, feats)
+            save_pipeline(model, f"{_models_dir(spark, root)}/{name}", feats, spark)
+            return model, inputs.materialize(pred)
+        return fit
+
+    results = run_all([task(n) for n in names], parallelism)
+    fitted = {n: r[0] for n, r in zip(names, results)}
     out = None
-    fitted = {}
-    for name in names:
-        data = rows if rows is not None else model_rows(spark, data_dir, with_codes=(name == "gbt_xgb"))
-        if name == "gbt_xgb" and "developer_code" not in data.columns:
-            data = model_rows(spark, data_dir, with_codes=True)
-        feats = forecast.TABULAR_FEATURES + (("developer_code",) if name == "gbt_xgb" else ())
-        model, pred = forecast.fit_and_predict(data, name, feats)
-        save_pipeline(model, f"{_models_dir(spark, root)}/{name}", feats, spark)
-        fitted[name] = model
-        pred = inputs.materialize(pred)
+    for _, pred in results:
         out = pred if out is None else out.unionByName(pred)
     return out, fitted
 
