@@ -43,8 +43,8 @@ def developer_daily_metrics(scoped: DataFrame) -> DataFrame:
     )
 
 
-def daily_aggregates():
-    """The aggregate expressions of the daily table, shared by batch, merge and stream jobs."""
+def count_aggregates():
+    """The nine action counts of the daily table, shared by the batch, merge and stream jobs."""
     return [
         F.count_if(_is("PushEvent")).alias("commits"),
         F.count_if(_is("PullRequestEvent") & _action("opened")).alias("prs_opened"),
@@ -55,10 +55,19 @@ def daily_aggregates():
         F.count_if(_is("IssuesEvent") & _action("opened")).alias("issues_opened"),
         F.count_if(_is("IssuesEvent") & _action("reopened")).alias("issues_reopened"),
         F.count_if(_is("IssuesEvent") & _action("closed")).alias("issues_closed"),
-        distinct_hours().alias("active_hours"),
     ]
 
 
+def hour_mask(ts_col: str = "created_at"):
+    """OR of 1 << hour over the group's timestamps: bit h is set when some row fell in UTC hour h."""
+    return F.expr(f"bit_or(shiftleft(1L, hour(`{ts_col}`)))")
+
+
+def daily_aggregates():
+    """The aggregate expressions of the daily table."""
+    return [*count_aggregates(), distinct_hours().alias("active_hours")]
+
+
 def pr_openings(scoped: DataFrame) -> DataFrame:
     """Per repo and PR number: earliest opened time and its opener (lowest login on ties)."""
     opened = scoped.where(_is("PullRequestEvent") & _action("opened") & F.col("number").isNotNull())

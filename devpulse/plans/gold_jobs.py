@@ -116,3 +116,18 @@ def csv_round_trip_job(spark: SparkSession, data_dir: str, root: str | None = No
     path = _export_dir(spark, "developer_daily_metrics_csv", root)
     export_csv(inputs.daily(spark, data_dir), path)
     return read_csv_table(spark, path, schemas.DAILY)
+
+
+def pr_openings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per PR: earliest opening and its opener."""
+    return gold.pr_openings(inputs.scoped(spark, data_dir))
+
+
+def pr_closings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per PR: earliest close and the any-merge flag."""
+    return gold.pr_closings(inputs.scoped(spark, data_dir))
+
+
+def pr_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per PR: review count and counts by review state."""
+    return gold.pr_reviews(inputs.scoped(spark, data_dir))

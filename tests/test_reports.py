@@ -99,3 +99,26 @@ def test_flow_sessions_and_heatmap(spark):
     assert math.isclose(out.deep_hours, 70 / 60) and math.isclose(out.deep_share, 1.0)
     heat = dashboard.activity_heatmap(scoped, "2025-11-10").collect()
     assert len(heat) == 35 and max(r.pct for r in heat) == 100.0
+
+
+def test_thompson_draws_are_repeatable_and_follow_beta(spark):
+    rows = [("t", 0, 30, 10), ("t", 1, 10, 30)] + [(f"u{i}", a, 3, 2) for i in range(400) for a in (0,)]
+    post = spark.createDataFrame(rows, "team string, arm int, alpha_wins long, beta_losses long")
+    rec = strategy.recommend_strategy(post).toPandas()
+    again = strategy.recommend_strategy(post.repartition(5)).toPandas()
+    assert rec.sort_values("team").reset_index(drop=True).equals(again.sort_values("team").reset_index(drop=True))
+    assert rec.set_index("team").loc["t", "arm"] == 0
+    mean = rec[rec.team.str.startswith("u")].draw.mean()
+    assert abs(mean - 0.6) < 0.03
+
+
+def test_gold_parts_agree_with_lifecycle(spark, sf001):
+    from devpulse.operators import gold
+    from devpulse.plans import inputs
+    scoped = inputs.scoped(spark, sf001)
+    life = gold.pr_lifecycle(scoped)
+    parts = (gold.pr_openings(scoped).join(gold.pr_closings(scoped), ["repo_name", "pr_number"], "left")
+             .join(gold.pr_reviews(scoped), ["repo_name", "pr_number"], "left").fillna(0, ["reviews_count"]))
+    a = sorted((r.repo_name, r.pr_number, r.opened_at, r.closed_at, r.merged, r.reviews_count) for r in life.collect())
+    b = sorted((r.repo_name, r.pr_number, r.opened_at, r.closed_at, r.merged, r.reviews_count) for r in parts.collect())
+    assert a == b
