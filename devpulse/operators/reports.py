@@ -171,3 +171,33 @@ def name_clusters(clustered: DataFrame, cluster_col: str = "cluster", value: str
     ranked = cent.withColumn("rank", F.floor(avg_rank).cast("int"))
     return ranked.select(F.col(cluster_col).cast("int").alias("cluster"), "centroid_commits", "rank",
                          F.element_at(names, F.least(F.col("rank"), F.lit(len(CLUSTER_NAMES)))).alias("name"))
+
+
+def insights_digest(clusters: DataFrame, alerts: DataFrame, recommendations: DataFrame,
+                    week_scores: DataFrame) -> DataFrame:
+    """The insights page as (section, pos, item, detail, value) rows.
+
+    First 10 developers (by login) with their archetype; first 5 alerts by
+    developer and date; each team's best strategy with its posterior mean to
+    3 places; the latest flagged week with its error to 2 places, if any.
+    Each section is an ordered limit over a full key.
+    """
+    from pyspark.sql import Window
+
+    def ranked(df, order, n, section, item, detail, value):
+        top = df.orderBy(*order).limit(n)
+        return top.select(F.lit(section).alias("section"),
+                          F.row_number().over(Window.orderBy(*order)).cast("int").alias("pos"),
+                          item.cast("string").alias("item"), detail.cast("string").alias("detail"),
+                          value.cast("double").alias("value"))
+
+    devs = ranked(clusters, ["developer"], 10, "developers", F.col("developer"), F.col("archetype"), F.lit(None))
+    first_alerts = ranked(alerts, ["developer", "event_date", "repo_name"], 5, "alerts", F.col("developer"),
+                          F.concat_ws(" ", F.col("event_date").cast("string"), F.col("type")), F.col("anomaly_score"))
+    best = recommendations.where("is_best")
+    strat = ranked(best, ["team"], 1 << 20, "strategy", F.col("team"), F.col("strategy"),
+                   round_even(F.col("posterior_mean"), 3))
+    flagged = week_scores.where("is_anomaly")
+    week = ranked(flagged, [F.col("week_start").desc(), "repo_name"], 1, "flagged_week", F.col("repo_name"),
+                  F.col("week_start"), round_even(F.col("recon_error"), 2))
+    return devs.unionByName(first_alerts).unionByName(strat).unionByName(week)

@@ -69,3 +69,30 @@ def pr_cycle_phases_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.flow_sessions(inputs.scoped(spark, data_dir))
+
+
+def _table_or_none(spark: SparkSession, name: str):
+    try:
+        return spark.read.table(f"gold.{name}")
+    except Exception:
+        return None
+
+
+def health_metrics_job(spark: SparkSession, data_dir: str, as_of: str = "2026-02-01 00:00:00") -> DataFrame:
+    """All monitoring gauges from the archive plus whatever model tables have been written."""
+    from ..operators.gold import team_weekly_summary
+    daily = inputs.materialize(inputs.daily(spark, data_dir))
+    return monitoring.health_metrics(
+        spark, team_weekly_summary(daily), daily, archetypes(spark, data_dir),
+        _table_or_none(spark, "burnout_alerts"), _table_or_none(spark, "week_scores"),
+        _table_or_none(spark, "developer_clusters"), _table_or_none(spark, "strategy_recommendations"), as_of)
+
+
+def insights_digest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The insights page, refreshing alerts, week scores, clusters and recommendations first."""
+    from . import anomaly_jobs, cluster_jobs, strategy_jobs
+    alerts = anomaly_jobs.burnout_alerts(spark, data_dir)
+    weeks = cluster_jobs.weekly_reconstruction_anomalies(spark, data_dir)
+    clusters = cluster_jobs.cluster_developers(spark, data_dir)
+    recs = strategy_jobs.sprint_strategy_report(spark, data_dir)
+    return reports.insights_digest(clusters, alerts, recs, weeks)

@@ -122,3 +122,29 @@ def test_gold_parts_agree_with_lifecycle(spark, sf001):
     a = sorted((r.repo_name, r.pr_number, r.opened_at, r.closed_at, r.merged, r.reviews_count) for r in life.collect())
     b = sorted((r.repo_name, r.pr_number, r.opened_at, r.closed_at, r.merged, r.reviews_count) for r in parts.collect())
     assert a == b
+
+
+def test_insights_digest_sections(spark):
+    clusters = spark.createDataFrame([(f"d{i:02d}", "Team Lead") for i in range(12)], "developer string, archetype string")
+    alerts = spark.createDataFrame([("d01", dt.date(2026, 1, 2), "r", 0.7, "Drop"), ("d00", dt.date(2026, 1, 3), "r", 0.6, "Spike")],
+                                   "developer string, event_date date, repo_name string, anomaly_score double, type string")
+    recs = spark.createDataFrame([("t", 0, "Balanced", 0.61234, True), ("t", 1, "Other", 0.5, False)],
+                                 "team string, arm int, strategy string, posterior_mean double, is_best boolean")
+    weeks = spark.createDataFrame([("r", dt.date(2026, 1, 5), 0.123, True), ("r", dt.date(2026, 1, 12), 0.9, False)],
+                                  "repo_name string, week_start date, recon_error double, is_anomaly boolean")
+    out = reports.insights_digest(clusters, alerts, recs, weeks).collect()
+    by = {}
+    for r in out:
+        by.setdefault(r.section, []).append(r)
+    assert len(by["developers"]) == 10 and by["developers"][0].item == "d00"
+    assert [r.item for r in by["alerts"]] == ["d00", "d01"]
+    assert by["strategy"][0].value == 0.612 and by["flagged_week"][0].value == 0.12
+
+
+def test_health_metrics_without_model_tables(spark):
+    daily = spark.createDataFrame([(dt.date(2026, 1, 30), "r", "a", 2, 0, 0, 0, 0, 1, 0, 0, 0, 1)], schemas.DAILY)
+    from devpulse.operators import gold
+    arch = spark.createDataFrame([("a", "Team Lead")], "developer string, archetype string")
+    rows = {r.gauge: r.value for r in monitoring.health_metrics(spark, gold.team_weekly_summary(daily), daily, arch,
+                                                                 None, None, None, None).collect()}
+    assert rows["alerts_total"] == -1 and rows["latest_week_commits"] == 2 and rows["hours_since_date"] == 48.0
