@@ -36,10 +36,15 @@ def calendar_features(df: DataFrame, date_col: str = "event_date", target: str |
 
 
 def active_developers(day_totals: DataFrame, min_days: int = 8) -> DataFrame:
-    """All rows of developers with at least ``min_days`` rows; other developers dropped."""
-    per_dev = Window.partitionBy("developer")
-    return (day_totals.withColumn("_days", F.count(F.lit(1)).over(per_dev))
-            .where(F.col("_days") >= min_days).drop("_days"))
+    """All rows of developers with at least ``min_days`` rows; other developers dropped.
+
+    Row counts come from a partial aggregate per developer and are applied with
+    a semi-join, so a developer holding a large share of the rows is never
+    buffered whole in one task (AQE splits a skewed join partition).
+    """
+    keep = (day_totals.groupBy("developer").agg(F.count(F.lit(1)).alias("_days"))
+            .where(F.col("_days") >= min_days).select("developer"))
+    return day_totals.join(keep, "developer", "left_semi")
 
 
 def lag_features(daily_cal: DataFrame, features: Sequence[str] = schemas.LAG, n: int = 5,
@@ -66,15 +71,20 @@ def developer_zscores(daily: DataFrame, cols: Sequence[str] = schemas.ANOMALY, f
     """(x - developer mean) / max(developer sample std, floor) over the developer's whole history.
 
     A developer with one row has no sample std and gets 0; a constant column gives 0.
+    The per-developer mean and spread are a partial aggregate joined back on
+    the developer, rather than a window that would hold all of a busy
+    developer's rows in one task.
     """
-    w = Window.partitionBy("developer")
+    stats = daily.groupBy("developer").agg(
+        *[F.avg(F.col(c).cast("double")).alias(f"_mu_{c}") for c in cols],
+        *[F.stddev_samp(F.col(c).cast("double")).alias(f"_sd_{c}") for c in cols])
+    joined = daily.join(stats, "developer")
     zs = {}
     for c in cols:
-        x = F.col(c).cast("double")
-        sd = F.stddev_samp(x).over(w)
-        zs[f"z_{c}"] = F.when(sd.isNull(), F.lit(0.0)).otherwise((x - F.avg(x).over(w)) / F.greatest(sd, F.lit(floor)))
-    return daily.select("developer", "event_date", "repo_name", "commits", "reviews_given", "active_hours",
-                        *[v.alias(k) for k, v in zs.items()])
+        x, sd = F.col(c).cast("double"), F.col(f"_sd_{c}")
+        zs[f"z_{c}"] = F.when(sd.isNull(), F.lit(0.0)).otherwise((x - F.col(f"_mu_{c}")) / F.greatest(sd, F.lit(floor)))
+    return joined.select("developer", "event_date", "repo_name", "commits", "reviews_given", "active_hours",
+                         *[v.alias(k) for k, v in zs.items()])
 
 
 def commit_percentile(profiles: DataFrame, col: str = "commits") -> DataFrame:
