@@ -159,3 +159,19 @@ def test_next_day_forecast_beats_mean_baseline_mae(spark, sf001):
     assert (out.prs == np.rint(0.35 * out.commits)).all()
     m = {r.model: r.mae for r in spark.read.table("gold.next_day_metrics").collect()}
     assert m["next_day"] <= m["mean"] + 1e-9
+
+
+def test_score_sequences_applies_a_trained_model(spark, sf001):
+    from devpulse.operators import features as feat, inference
+    from devpulse.plans import feature_jobs
+    days = feature_jobs.active_calendar(spark, sf001)
+    windows = feat.sequence_windows(days, feat.date_cutoff(days))
+    weights = np.linspace(-1, 1, 45).reshape(5, 9)
+
+    def load():
+        # A fixed linear sequence model stands in for a network trained elsewhere.
+        return lambda x: (x * weights).sum(axis=(1, 2))
+
+    scored = inference.score_sequences(windows, load).toPandas()
+    want = np.array([(np.array([list(r) for r in w]) * weights).sum() for w in scored.window])
+    assert np.allclose(scored.prediction.to_numpy(), want)
