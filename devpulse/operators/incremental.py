@@ -64,7 +64,7 @@ class IncrementalTables:
         fresh = gold.developer_daily_metrics(scoped).join(touched, KEY, "left_semi")
         old = self.daily().join(F.broadcast(dates), "event_date", "left_semi").join(touched, KEY, "left_anti")
         merged = old.unionByName(fresh.select(*schemas.DAILY.fieldNames())).checkpoint(eager=True)
-        (merged.repartition("event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (merged.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date").parquet(f"{self.folder}/daily"))
         weeks = touched.select("repo_name", week_start(F.col("event_date")).alias("week_start")).distinct()
         daily_now = self.daily().withColumn("week_start", week_start(F.col("event_date")))

@@ -25,7 +25,7 @@ def replace_table(df: DataFrame, name: str, namespace: str = DEFAULT_NAMESPACE,
     spark = df.sparkSession
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{namespace}`")
     if partition_by:
-        df = df.repartition(partition_by)
+        df = df.hint("rebalance", partition_by)
     writer = df.write.mode("overwrite").format("parquet").option(
         "path", table_location(spark, namespace, name, root))
     if partition_by:
@@ -37,10 +37,11 @@ def replace_table(df: DataFrame, name: str, namespace: str = DEFAULT_NAMESPACE,
 def write_partitioned(df: DataFrame, path: str, by: str = "event_date") -> None:
     """Replace a Parquet folder partitioned by ``by`` (one folder per value).
 
-    Rows are first clustered by the partition column so that each value is
-    written by one task instead of one small file per task and value.
+    A ``rebalance`` hint clusters rows by the partition column, so each value
+    is written by few tasks instead of one small file per task and value, and
+    lets AQE split a value too large for one task into several files.
     """
-    df.repartition(by).write.mode("overwrite").partitionBy(by).parquet(path)
+    df.hint("rebalance", by).write.mode("overwrite").partitionBy(by).parquet(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
