@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import SparkSession
 
 
@@ -49,6 +51,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 _SHIPPED: set = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -58,14 +61,20 @@ def ship_package(spark: SparkSession) -> None:
     SparkContext. When the package is installed on the workers already, the
     shipped copy is simply never used first on the path.
     """
+    sc = spark.sparkContext
+    token = (id(sc), sc.applicationId)
+    with _SHIP_LOCK:
+        if token not in _SHIPPED:
+            _add_package(sc)
+            _SHIPPED.add(token)
+
+
+def _add_package(sc) -> None:
+    """Zip the package's modules and SQL files into a fresh folder and add the zip to the context."""
     import os
     import tempfile
     import zipfile
 
-    sc = spark.sparkContext
-    token = (id(sc), sc.applicationId)
-    if token in _SHIPPED:
-        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="devpulse-pyfiles-")
     archive = os.path.join(out_dir, "devpulse.zip")
@@ -76,4 +85,3 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
-    _SHIPPED.add(token)
