@@ -1 +1 @@
-"""Readers and writers: the event archive, reference tables, curated tables, CSV and models."""
+"""Readers and writers: the event archive, side tables, curated tables, CSV and models."""

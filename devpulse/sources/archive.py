@@ -1,4 +1,4 @@
-"""Reading the raw event archive and the small reference tables."""
+"""Reading the raw event archive and the small side tables."""
 
 from __future__ import annotations
 

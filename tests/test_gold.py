@@ -95,3 +95,19 @@ def test_build_gold_tables_rerun_is_stable(spark, sf0001):
     weekly = spark.read.table("gold.team_weekly_summary").agg(F.sum("commits")).first()[0]
     daily = spark.read.table("gold.developer_daily_metrics").agg(F.sum("commits")).first()[0]
     assert weekly == daily
+
+
+def test_repeated_key_deep_in_payload_voids_every_field(spark):
+    t = dt.datetime(2025, 11, 3, 9, 1)
+    rows = [
+        # Made-up payloads: a key repeated inside a commit's author object, and a clean twin.
+        _ev(1, "PushEvent", '{"commits":[{"sha":"a","message":"m","author":{"name":"x","name":"y"}}]}', t),
+        _ev(2, "PushEvent", '{"commits":[{"sha":"a","message":"m","author":{"name":"x"}}]}', t),
+        _ev(3, "PullRequestEvent", '{"action":"opened","number":4,"pull_request":{"head":{"sha":"1","sha":"2"}}}', t),
+    ]
+    raw = _raw(spark, rows)
+    texts = ingest.commit_messages(raw, _repos(spark)).collect()
+    assert [r.commit_message for r in texts] == ["m"]
+    assert ingest.scoped_events(raw, _repos(spark)).where(F.col("event_type") == "PullRequestEvent").count() == 0
+    profile = ingest.archive_profile(raw).first()
+    assert profile.bad_payloads == 2
