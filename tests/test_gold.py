@@ -43,6 +43,7 @@ def _repos(spark, names=("acme/app",)):
 
 def test_payload_edge_cases(spark):
     t = dt.datetime(2025, 11, 3, 9, 1)
+    # Made-up archive rows with deliberately malformed or oddly typed payloads.
     rows = [
         _ev(1, "PullRequestEvent", '{"action":"opened","number":"x"}', t),
         _ev(2, "PullRequestEvent", '{"action":{"a":1},"number":5}', t),
@@ -64,6 +65,7 @@ def test_payload_edge_cases(spark):
 
 
 def test_active_hours_and_merge_rules(spark):
+    # Made-up events for one developer and one pull request.
     rows = [
         _ev(1, "PushEvent", "{}", dt.datetime(2025, 11, 3, 9, 1)),
         _ev(2, "PushEvent", "{}", dt.datetime(2025, 11, 3, 9, 59)),
