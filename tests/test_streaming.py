@@ -49,3 +49,23 @@ def test_incremental_merge_equals_rebuild_and_is_idempotent(spark, sf001, scratc
     assert once == _rows(tables.daily()) == _rows(inputs.daily(spark, sf001))
     from devpulse.operators import gold
     assert _rows(tables.weekly()) == _rows(gold.team_weekly_summary(inputs.daily(spark, sf001)))
+
+
+def test_rows_dropped_as_too_late_are_recovered_by_a_rebuild(spark, sf001, scratch):
+    from devpulse.operators import gold, ingest
+    raw = inputs.archive(spark, sf001, None)
+    src = os.path.join(scratch, "late_src")
+    periods = [r[0] for r in raw.select("period").distinct().orderBy("period").collect()]
+    repos = inputs.active_repos(spark, sf001)
+    ck, sink = os.path.join(scratch, "late_ck"), os.path.join(scratch, "late_sink")
+    query = None
+    for p in periods:
+        raw.where(F.col("period") == p).coalesce(1).write.mode("overwrite").parquet(f"{src}/shard={p}")
+        query = daily_stream.run_daily_stream(spark, src, repos, ck, sink, lateness="1 hour", periods=None)
+        query.awaitTermination()
+    everything = spark.read.schema(schemas.ARCHIVE).parquet(src)
+    batch = gold.developer_daily_metrics(ingest.scoped_events(everything, repos)).select(*schemas.DAILY.fieldNames())
+    live = daily_stream.read_live_table(spark, sink)
+    assert _rows(live) != _rows(batch)
+    daily_stream.recover_late_rows(batch, sink, daily_stream.watermark_date(query))
+    assert _rows(daily_stream.read_live_table(spark, sink)) == _rows(batch)
