@@ -30,7 +30,9 @@ def _norm(v, places):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, places)
+        if abs(v) < 10 ** -(places + 3):
+            return 0.0
+        return float(f"{v:.{places + 4}g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     if hasattr(v, "asDict"):
