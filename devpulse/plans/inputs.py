@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
 from ..operators import gold, ingest
-from ..session import checkpoint_root
+from ..session import checkpoint_root, ensure_utc
 from ..sources.archive import read_archive, read_table, read_tracked_repos, table_path
 
 
 def archive(spark: SparkSession, data_dir: str, periods=ingest.DEFAULT_PERIODS) -> DataFrame:
+    ensure_utc(spark)
     return read_archive(spark, table_path(data_dir, "gh_events"), periods)
 
 
@@ -45,6 +46,7 @@ def day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
     return read_table(spark, data_dir, "chat_messages", schemas.CHAT_MESSAGES)
 
 
@@ -53,6 +55,7 @@ def intent_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
     return read_table(spark, data_dir, "model_calls", schemas.MODEL_CALLS)
 
 

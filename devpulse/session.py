@@ -29,6 +29,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return builder.getOrCreate()
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC: event dates, clock hours and shard months are UTC by definition."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Where curated tables live: the session's warehouse folder (shared storage on a cluster)."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
