@@ -175,3 +175,32 @@ def test_score_sequences_applies_a_trained_model(spark, sf001):
     scored = inference.score_sequences(windows, load).toPandas()
     want = np.array([(np.array([list(r) for r in w]) * weights).sum() for w in scored.window])
     assert np.allclose(scored.prediction.to_numpy(), want)
+
+
+def test_projection_and_reconstruction_match_numpy(spark, sf001, scratch):
+    from devpulse import schemas
+    from devpulse.operators import features as feat
+    from devpulse.plans import cluster_jobs
+    proj = cluster_jobs.profile_projection(spark, sf001).toPandas().sort_values("developer")
+    scaled = feat.standard_scale(feat.developer_profiles(inputs.daily(spark, sf001)), schemas.PROFILE,
+                                 keep=("developer",)).toPandas().sort_values("developer")
+    x = scaled[[f"s_{c}" for c in schemas.PROFILE]].to_numpy()
+    vals, vecs = np.linalg.eigh(np.cov(x.T, bias=True))
+    order = np.argsort(vals)[::-1]
+    comps = vecs[:, order[:2]].T
+    comps *= np.sign(comps[np.arange(2), np.abs(comps).argmax(axis=1)])[:, None]
+    want = (x - x.mean(0)) @ comps.T
+    assert np.allclose(proj[["pc1", "pc2"]].to_numpy(), want, atol=1e-8)
+    assert math.isclose(proj.explained.iloc[0], vals[order[:2]].sum() / vals.sum(), rel_tol=1e-9)
+    weeks = cluster_jobs.weekly_reconstruction_anomalies(spark, sf001).toPandas()
+    w = inputs.weekly(spark, sf001).toPandas().merge(weeks[["repo_name", "week_start"]], on=["repo_name", "week_start"])
+    w = w.sort_values(["repo_name", "week_start"])
+    wx = w[list(schemas.WEEKLY_FEATURES)].to_numpy(float)
+    sd = wx.std(0)
+    ws = np.where(sd > 0, (wx - wx.mean(0)) / np.where(sd > 0, sd, 1), 0)
+    wv, wvec = np.linalg.eigh(np.cov(ws.T, bias=True))
+    top = wvec[:, np.argsort(wv)[::-1][:2]]
+    err = ((ws - ws @ top @ top.T) ** 2).mean(1)
+    got = weeks.sort_values(["repo_name", "week_start"]).recon_error.to_numpy()
+    assert np.allclose(got, err, atol=1e-9)
+    assert weeks.is_anomaly.sum() <= math.ceil(0.10 * len(weeks))
