@@ -5,7 +5,6 @@ import itertools
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from devpulse import schemas
 from devpulse.operators import anomaly, clustering, explain, forecast, isolation

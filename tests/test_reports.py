@@ -3,7 +3,6 @@
 import datetime as dt
 import math
 
-from pyspark.sql import functions as F
 
 from devpulse import schemas
 from devpulse.operators import chat, dashboard, monitoring, reports, strategy
