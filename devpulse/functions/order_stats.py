@@ -72,13 +72,13 @@ def value_ranks(df: DataFrame, col: str, per_range: int = DEFAULT_VALUES_PER_RAN
     return ranked
 
 
-def average_rank(df: DataFrame, col: str) -> DataFrame:
+def average_rank(df: DataFrame, col: str, per_range: int = DEFAULT_VALUES_PER_RANGE) -> DataFrame:
     """Per distinct value: 1-based rank with ties sharing the mean of their ranks."""
-    ranks = value_ranks(df, col)
+    ranks = value_ranks(df, col, per_range)
     return ranks.select(col, (F.col("rows_before") + (F.col("cnt") + 1) / F.lit(2.0)).alias("avg_rank"))
 
 
-def exact_quantile(df: DataFrame, col: str, q: float):
+def exact_quantile(df: DataFrame, col: str, q: float, per_range: int = DEFAULT_VALUES_PER_RANGE):
     """The q-quantile of ``col`` with linear interpolation at position q * (n - 1).
 
     Returns a Python float, or None when the column has no non-NULL value.
@@ -88,7 +88,7 @@ def exact_quantile(df: DataFrame, col: str, q: float):
         return None
     pos = q * (n - 1)
     lo, hi = math.floor(pos), math.ceil(pos)
-    ranks = value_ranks(df, col)
+    ranks = value_ranks(df, col, per_range)
     hit = ranks.where(
         ((F.col("rows_before") <= lo) & (F.lit(lo) < F.col("rows_before") + F.col("cnt")))
         | ((F.col("rows_before") <= hi) & (F.lit(hi) < F.col("rows_before") + F.col("cnt")))
@@ -102,9 +102,9 @@ def exact_quantile(df: DataFrame, col: str, q: float):
     return v_lo + (v_hi - v_lo) * (pos - lo)
 
 
-def value_at_distinct_index(df: DataFrame, col: str, index_of) -> object:
+def value_at_distinct_index(df: DataFrame, col: str, index_of, per_range: int = DEFAULT_VALUES_PER_RANGE) -> object:
     """The distinct value at zero-based position ``index_of(m)`` among m sorted distinct values."""
-    ranks = value_ranks(df, col)
+    ranks = value_ranks(df, col, per_range)
     m = ranks.count()
     if m == 0:
         return None
