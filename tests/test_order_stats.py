@@ -33,3 +33,12 @@ def test_ranks_match_pandas(values, per_range):
     ranks = order_stats.value_ranks(df, "v", per_range).toPandas().sort_values("v")
     assert list(ranks.values_before) == list(range(len(ranks)))
     assert list(ranks.rows_before) == list(np.concatenate([[0], np.cumsum(ranks.cnt)[:-1]]))
+
+
+def test_string_ranks_follow_code_points(spark):
+    # Made-up logins mixing case, digits and non-Latin letters, with repeats.
+    logins = ["alice", "Bob", "bob", "Zoë", "zed", "ÅSA", "émile", "李", "a1", "A1"] * 3 + ["solo"]
+    df = spark.createDataFrame([(s,) for s in logins], "developer string")
+    ranks = order_stats.value_ranks(df, "developer", per_range=3).toPandas()
+    got = list(ranks.sort_values("values_before").developer)
+    assert got == sorted(set(logins), key=lambda s: s.encode("utf-8"))
