@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from .tables import bucket_of, materialize, ship_package
 from .tokens import END_ID, word_encoder
@@ -147,19 +148,27 @@ def pack_sequences(pieces: DataFrame, max_tokens: int = 1024, per_partition: int
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and a ``length`` of 1 to ``max_tokens``.
 
     Offsets in a sequence run without gaps from 0. Repeated rows are packed
-    each on their own; other columns stay.
+    each on their own; other columns stay, those with the new names are replaced.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     ship_package(pieces.sparkSession)
     names, done = pieces.columns, []
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    added = [StructField("sequence_id", LongType()), StructField("offset", LongType()), StructField("_given", BooleanType())]
     waiting = materialize(pieces)
     for turn in range(rounds):
         parts = math.ceil(waiting.count() / per_partition)
         final = parts <= 1 or turn == rounds - 1
         dealt = waiting.withColumn("_part", bucket_of(parts, "doc_id", "piece", F.lit(turn)))
         packed = materialize(dealt.groupBy("_part").applyInArrow(
-            _packer(names, max_tokens, turn, final), schema + ", sequence_id long, offset long, _given boolean"))
+            _packer(names, max_tokens, turn, final), StructType(pieces.schema.fields + added)))
         done.append(packed.where("not _given").drop("_given"))
         if final:
             return reduce(DataFrame.unionByName, done)
         waiting = packed.where("_given").select(names)
+
+
+def assemble(packed: DataFrame) -> DataFrame:
+    """``sequence_id`` and the token ``ids`` of each sequence, from packed pieces that carry their ``ids``."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    whole = F.aggregate(parts, F.lit(b""), lambda so_far, part: F.concat(so_far, part["ids"]))
+    return packed.groupBy("sequence_id").agg(whole.alias("ids"))
