@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +29,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = edges.drop("moved")
     roots = edges.select(F.col("w").alias("node"), F.col("w").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("w").alias("component")).unionByName(roots)
+
+
+def unite(root: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
+    """Join the groups of each ``x`` and ``y`` in place; ``root`` names every row's group by its first row."""
+    while len(x):
+        a, b = root[x], root[y]
+        apart = a != b
+        x, y, a, b = x[apart], y[apart], a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root[:] = root[root]

@@ -21,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from .components import connected_components, unite
 from .tables import materialize, ship_package
 from .word_hashes import mix, word_hashes
 
 _BATCH_BYTES = 1 << 20
+_COLUMNS = 8192
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _STEP = np.uint64(0xD1342543DE82EF95)
@@ -75,7 +76,7 @@ def _all_sets(texts: list[str | None], width: int):
         yield from shingle_sets(run, width)
 
 
-def sketches(documents: DataFrame, width: int = 5, retained: int = 128) -> DataFrame:
+def sketches(documents: DataFrame, width: int = 5, retained: int = 64) -> DataFrame:
     """``doc_id``, ``n_shingles``, two fingerprints of the whole set and the ``retained`` smallest values."""
     ship_package(documents.sparkSession)
     schema = "doc_id long, n_shingles long, print_a long, print_b long, sketch array<long>"
@@ -108,8 +109,8 @@ def least_overlap(n: Column | int, retained: int, similarity: float) -> Column:
     return F.when(n <= math.floor(retained * similarity), whole).otherwise(F.lit(max(1, math.floor(sampled)))).cast("int")
 
 
-def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.8, retained: int = 128,
-                    small_list: int = 64, block: int = 1024) -> DataFrame:
+def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.8, retained: int = 64,
+                    small_list: int = 64, block: int = 512) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``similarity`` or more, also over others.
 
     Returns one row per document: ``doc_id``, ``n_shingles``, ``component_id``
@@ -124,10 +125,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
     heads = materialize(signed.join(classes.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
                         .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch"))
     lists = materialize(_rare_lists(heads, retained, similarity))
+    # Only documents in a list can have partners: the texts of the others never move again.
+    texts = materialize(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+                        .join(lists.select("id"), F.col("doc_id") == F.col("id"), "left_semi"))
 
     pivots = lists.groupBy("value").agg(F.min("id").alias("pivot"))
     stars = lists.join(pivots, "value").where("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
-    links = materialize(_verified(_likely(stars, heads, retained, similarity), documents, width, similarity))
+    links = materialize(_verified(_likely(stars, heads, retained, similarity), texts, width, similarity))
     groups = connected_components(links)
 
     grouped = lists.join(groups, lists["id"] == groups["node"], "left").select("value", "id", F.coalesce("component", "id").alias("comp"))
@@ -136,8 +140,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
     few = open_lists.where(F.col("m") <= small_list)
     right = few.select("value", F.col("id").alias("b"), F.col("comp").alias("comp_b"))
     pairs = few.join(right, "value").where("id > b and comp <> comp_b").select(F.col("id").alias("a"), "b")
-    pairs = pairs.unionByName(_pairs_of_long_lists(open_lists.where(F.col("m") > small_list), heads, retained, similarity, block))
-    more = materialize(_verified(_likely(pairs.distinct(), heads, retained, similarity), documents, width, similarity))
+    more = _verified(_likely(pairs.distinct(), heads, retained, similarity), texts, width, similarity)
+    long_lists = open_lists.where(F.col("m") > small_list)
+    if not long_lists.isEmpty():
+        more = more.unionByName(_links_of_long_lists(long_lists, texts, width, similarity, block))
+    more = materialize(more)
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 
@@ -149,10 +156,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
 
 def _rare_lists(heads: DataFrame, retained: int, similarity: float) -> DataFrame:
     """(value, id): each document under its rarest retained values, as many as it needs to meet all partners."""
-    postings = heads.select("id", "n", F.explode("sketch").alias("value"))
+    postings = heads.select("id", F.explode("sketch").alias("value"))
     shared = postings.groupBy("value").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
-    met = postings.join(shared, "value").groupBy("id", "n").agg(
-        F.sort_array(F.collect_list(F.struct("df", "value"))).alias("values"))
+    met = postings.join(shared, "value").groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("df", "value"))).alias("values")).join(heads.select("id", "n"), "id")
     prefix = F.size("values") - least_overlap(F.col("n"), retained, similarity) + 1
     return met.where(prefix > 0).select("id", F.explode(F.slice("values", F.lit(1), prefix)).alias("v")).select(F.col("v.value").alias("value"), "id")
 
@@ -168,10 +175,9 @@ def _likely(pairs: DataFrame, heads: DataFrame, retained: int, similarity: float
     return sized.where(shared >= (similarity - spread) * F.size(union)).select("a", "b")
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, width: int, similarity: float) -> DataFrame:
-    """Pairs whose full shingle sets are similar enough, from the documents' texts."""
+def _verified(pairs: DataFrame, texts: DataFrame, width: int, similarity: float) -> DataFrame:
+    """Pairs whose full shingle sets are similar enough, from the documents' ``texts``."""
     parts = round(similarity * 100)
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def run(batches):
         last, mine = None, None
@@ -192,29 +198,44 @@ def _verified(pairs: DataFrame, documents: DataFrame, width: int, similarity: fl
     return found.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def _pairs_of_long_lists(lists: DataFrame, heads: DataFrame, retained: int, similarity: float, block: int) -> DataFrame:
-    """Pairs of different components in long lists whose sketches overlap enough, found block against block."""
-    blocks = F.ceil(F.col("m") / block)
-    mine = F.pmod(F.xxhash64("id"), blocks)
-    cut = lists.join(heads, "id").select("value", "id", "comp", "sketch", least_overlap(F.col("n"), retained, similarity).alias("least"),
-                                         mine.alias("mine"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    met = cut.select("value", "id", "comp", "sketch", "least", "mine", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"))
+def _links_of_long_lists(lists: DataFrame, texts: DataFrame, width: int, similarity: float, block: int) -> DataFrame:
+    """Verified links that join the components met in long lists, found block against block.
+
+    Long lists mostly repeat the same documents, so lists that share one are
+    compared as one group. A pair of blocks reports only as many links as it
+    takes to join what belongs together.
+    """
+    first = lists.groupBy("value").agg(F.min("id").alias("b"))
+    met = lists.join(first, "value").select(F.col("id").alias("a"), "b").distinct()
+    groups = connected_components(met).withColumnRenamed("component", "group")
+    sizes = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    members = lists.select("id", "comp").distinct().join(groups, F.col("id") == F.col("node")).join(sizes, "group")
+    mine = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    cut = members.select("group", "id", "comp", mine.alias("mine"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    cut = cut.select("group", "id", "comp", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"))
+    parts = round(similarity * 100)
 
     def run(key, table):
-        ids, comp, least = (table.column(c).to_numpy() for c in ("id", "comp", "least"))
-        left = table.column("mine").to_numpy() == key[1].as_py()
-        right = left if key[1].as_py() == key[2].as_py() else ~left
-        sketch = table.column("sketch").combine_chunks()
-        owner = np.repeat(np.arange(len(ids)), np.diff(sketch.offsets.to_numpy()))
-        values, column, count = np.unique(sketch.flatten().to_numpy(), return_inverse=True, return_counts=True)
-        place = np.cumsum(count > 1) - 1
-        common = count[column] > 1
-        held = np.zeros((len(ids), int((count > 1).sum())), np.float32)
-        held[owner[common], place[column[common]]] = 1
-        shared = held[left] @ held[right].T
-        need = np.maximum(least[left][:, None], least[right][None, :])
-        x, y = np.nonzero((shared >= need) & (comp[left][:, None] != comp[right][None, :]))
-        a, b = ids[left][x], ids[right][y]
-        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
-
-    return met.groupBy("value", "i", "j").applyInArrow(run, "a long, b long")
+        table = table.sort_by("id")
+        ids = table.column("id").to_numpy()
+        sets = list(_all_sets(table.column("text").to_pylist(), width))
+        sizes = np.array([len(s) for s in sets])
+        values, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        row, column = np.repeat(np.arange(len(sets)), sizes)[count[column] > 1], (np.cumsum(count > 1) - 1)[column[count[column] > 1]]
+        shared = np.zeros((len(sets), len(sets)), np.float32)
+        for low in range(0, int((count > 1).sum()), _COLUMNS):
+            now = (column >= low) & (column < low + _COLUMNS)
+            held = np.zeros((len(sets), _COLUMNS), np.float32)
+            held[row[now], column[now] - low] = 1
+            shared += held @ held.T
+        alike = 100 * shared >= parts * (sizes[:, None] + sizes - shared)
+        x, y = np.nonzero(np.triu(alike, 1))
+        root = np.unique(table.column("comp").to_numpy(), return_index=True, return_inverse=True)
+        root = root[1][root[2]]
+        before = root.copy()
+        unite(root, x, y)
+        new = before != root
+        return pa.table({"a": ids[before[new]], "b": ids[root[new]]})
+
+    return (cut.join(texts.select("doc_id", "text"), F.col("id") == F.col("doc_id")).select("group", "i", "j", "id", "comp", "text")
+            .groupBy("group", "i", "j").applyInArrow(run, "a long, b long").distinct())

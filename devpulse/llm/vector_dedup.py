@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from .components import connected_components, unite
 from .tables import materialize, ship_package
 from .vectors import directions, matrix, usable
 
@@ -75,13 +75,7 @@ def leaf_links(rows: np.ndarray, copies: np.ndarray, leaves: np.ndarray, leaf: i
             earlier[used] = (leaves[y[used]] == mine[used][:, None]).any(axis=1)
         links += np.bincount(x[~earlier], copies[y[~earlier]], len(rows)).astype(np.int64)
         links += np.bincount(y[~earlier], copies[x[~earlier]], len(rows)).astype(np.int64)
-        while len(x):
-            a, b = root[x], root[y]
-            apart = a != b
-            x, y, a, b = x[apart], y[apart], a[apart], b[apart]
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while (root[root] != root).any():
-                root = root[root]
+        unite(root, x, y)
     return links, root
 
 
