@@ -9,14 +9,15 @@ a text with one of the vocabulary's special strings is encoded in one go.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from array import array
 from functools import lru_cache
 
 END_ID = 2
+_RUN_CHARS = 2_000_000
 _CUT = re.compile(r"(?<=\S) ")
-_WIDE_SPACE = re.compile(r"\s | \Z")
 # Keys of the caches are words that follow a space. One that follows none has this put before it; no text holds it.
 _BARE = "\ud800"
 _TRAILING = re.compile(r"(.*[A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?#%$&*|]+)", re.DOTALL)
@@ -40,7 +41,7 @@ class WordEncoder:
     ``most_stems`` without; past that it forgets and encodes anew.
     """
 
-    def __init__(self, tokenizer: str, width: int = 4, most_words: int = 250_000, most_stems: int = 800_000):
+    def __init__(self, tokenizer: str, width: int = 4, most_words: int = 600_000, most_stems: int = 700_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -55,11 +56,9 @@ class WordEncoder:
         found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [array(self._code, x.ids).tobytes() for x in found]
 
-    def _learn(self, words: list[str]) -> None:
-        parts = []
-        for word in words:
-            ending = _TRAILING.fullmatch(word)
-            parts.append((word, *ending.groups()) if ending else (word, word, None))
+    def _learn(self, words: set[str]) -> None:
+        ending = _TRAILING.fullmatch
+        parts = [(word, *found.groups()) if (found := ending(word)) else (word, word, None) for word in words]
         stems = self._stems
         wanted = {p[1] for p in parts} | {_BARE + p[2] for p in parts if p[2]}
         if len(stems) + len(wanted) > self._most_stems:
@@ -69,20 +68,37 @@ class WordEncoder:
         self._words.update((w, stems[a] + stems[_BARE + b] if b else stems[a]) for w, a, b in parts)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as bytes."""
+        """The ids of each text, as bytes; works through about two million characters at a time."""
+        found, run, size = [], [], 0
+        collecting = gc.isenabled()
+        gc.disable()  # millions of short-lived words, none of them in cycles
+        try:
+            for text in texts:
+                run.append(text)
+                size += len(text)
+                if size > _RUN_CHARS:
+                    found += self._encode_run(run)
+                    run, size = [], 0
+            return found + self._encode_run(run)
+        finally:
+            if collecting:
+                gc.enable()
+
+    def _encode_run(self, texts: list[str]) -> list[bytes]:
         cut = []
         for text in texts:
             if not text or any(s in text for s in self._special):
                 cut.append(None)
                 continue
-            words = _CUT.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
+            # Every single space starts a new piece; of several in a row, only the first is sure to.
+            words = _CUT.split(text) if "  " in text or text[-1] == " " else text.split(" ")
             words[0] = _BARE + words[0]
             cut.append(words)
         words = set().union(*filter(None, cut))
-        new = [w for w in words if w not in self._words]
+        new = words.difference(self._words)
         if len(self._words) + len(new) > self._most_words:
             self._words.clear()
-            new = list(words)
+            new = words
         self._learn(new)
         known = self._words.__getitem__
         return [b"".join(map(known, c)) if c else self._encode([text])[0] for text, c in zip(texts, cut)]
