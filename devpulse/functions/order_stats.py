@@ -3,10 +3,9 @@
 A global ``Window.orderBy`` (no partition) or the exact ``percentile``
 aggregate moves every value into a single task. Here values are first reduced
 to distinct values with counts (a partial aggregate, so a value held by a
-third of the rows is one row), cut into ranges at sampled split points, ranked
-inside each range by a partitioned window, and shifted by the broadcast totals
-of the ranges before them. The only driver traffic is a bounded sample of
-split points and a few scalars.
+third of the rows is one row), dealt into value ranges by a range shuffle,
+ranked inside each range by a partitioned window, and shifted by the totals of
+the ranges before them. Only a few scalars reach the driver.
 """
 
 from __future__ import annotations
@@ -16,33 +15,21 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .numeric import uniform
+from ..session import checkpoint_root
 
 DEFAULT_VALUES_PER_RANGE = 1_000_000
-_SAMPLES_PER_RANGE = 64
 
 
-def _split_points(values: DataFrame, col: str, per_range: int) -> list:
-    """Sorted split points cutting the distinct values into ranges of about ``per_range``."""
-    n = values.count()
-    ranges = max(1, math.ceil(n / per_range))
-    if ranges == 1:
-        return []
-    fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / n)
-    sample = sorted(r[0] for r in values.where(uniform(17, F.col(col)) < fraction).select(col).collect())
-    points = []
-    for i in range(1, ranges):
-        p = sample[min(len(sample) - 1, (i * len(sample)) // ranges)]
-        if not points or p > points[-1]:
-            points.append(p)
-    return points
+def _in_ranges(values: DataFrame, col: str, per_range: int) -> DataFrame:
+    """Add ``_range``: ascending numbers of value ranges that hold about ``per_range`` distinct values each.
 
-
-def _range_of(col: str, points: list):
-    expr = F.lit(0)
-    for p in points:
-        expr = expr + F.when(F.col(col) >= F.lit(p), 1).otherwise(0)
-    return expr
+    A range shuffle deals the values out, and a checkpoint keeps them where they fell.
+    """
+    ranges = math.ceil(values.count() / per_range)
+    if ranges <= 1:
+        return values.withColumn("_range", F.lit(0))
+    checkpoint_root(values.sparkSession)
+    return values.repartitionByRange(ranges, col).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
 
 
 def value_ranks(df: DataFrame, col: str, per_range: int = DEFAULT_VALUES_PER_RANGE) -> DataFrame:
@@ -52,9 +39,8 @@ def value_ranks(df: DataFrame, col: str, per_range: int = DEFAULT_VALUES_PER_RAN
     smaller value; ``values_before`` distinct values smaller than it.
     """
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("cnt"))
-    points = _split_points(counts, col, per_range)
-    counts_r = counts.withColumn("_range", _range_of(col, points))
-    # One row per range: at most len(points) + 1 rows, so a tiny ordered window is safe.
+    counts_r = _in_ranges(counts, col, per_range)
+    # One row per range, so a tiny ordered window is safe.
     totals = counts_r.groupBy("_range").agg(F.sum("cnt").alias("_rows"), F.count(F.lit(1)).alias("_values"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

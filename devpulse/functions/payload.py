@@ -14,12 +14,21 @@ from pyspark.sql import functions as F
 
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 # A string counts as a whole number only when it is an optional minus sign and digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
+# Follows the payload while it is parsed, to show where its value ended.
+_MARK = "end of payload 5b1f"
 
 
 def parse_payload(payload: Column | str) -> Column:
-    """VARIANT of the payload text; NULL when empty, invalid or with a repeated key."""
-    return F.try_parse_json(F.col(payload) if isinstance(payload, str) else payload)
+    """VARIANT of the payload text; NULL when empty, invalid or with a repeated key.
+
+    The parser stops after the first value and ignores what follows. Parsed as
+    the first of two array elements, a payload with more text behind its value
+    either breaks the array or moves the second element.
+    """
+    text = F.col(payload) if isinstance(payload, str) else payload
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == _MARK, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def kind_at(doc: Column, path: str) -> Column:

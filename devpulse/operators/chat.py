@@ -27,7 +27,7 @@ def _rule_book(rules: DataFrame) -> DataFrame:
 def classify_intents(messages: DataFrame, rules: DataFrame, text_col: str = "text") -> DataFrame:
     """Best-scoring intent per non-blank message; lowest intent_rank on ties; 'fallback' when 0."""
     book = bounded_broadcast(_rule_book(rules), 1)
-    kept = messages.where(F.col(text_col).isNotNull() & (F.trim(F.col(text_col)) != ""))
+    kept = messages.where(F.col(text_col).rlike(r"(?U)\S"))
     text = simple_lower(F.col(text_col))
     page = F.col("page")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.numeric import round_even, round_even_long
+from ..functions.order_stats import value_ranks
 
 # Rule archetypes with their ids, in the order the rules are tried (Team Lead first).
 ARCHETYPE_IDS = (("Team Lead", 4), ("Code Committer", 3), ("PR Reviewer", 2), ("Issue Tracker", 1),
@@ -133,13 +134,13 @@ def archetype_radar(teams: DataFrame, cap: float = 10.0) -> DataFrame:
 
 
 def simple_lower(col):
-    """Unicode simple lower case: like ``lower`` but dotted capital I maps to plain 'i'."""
-    return F.lower(F.regexp_replace(col, "İ", "i"))
+    """Unicode simple lower case: like ``lower`` but dotted capital I maps to plain 'i' and every capital sigma to 'σ'."""
+    return F.lower(F.translate(col, "İΣ", "iσ"))
 
 
 def search_text(df: DataFrame, col: str, query: str) -> DataFrame:
     """Rows whose ``col`` contains ``query`` as a literal substring, ignoring letter case."""
-    needle = query.replace("İ", "i").lower()
+    needle = query.replace("İ", "i").replace("Σ", "σ").lower()
     return df.where(F.col(col).isNotNull() & F.contains(simple_lower(F.col(col)), F.lit(needle)))
 
 
@@ -180,7 +181,7 @@ def insights_digest(clusters: DataFrame, alerts: DataFrame, recommendations: Dat
     First 10 developers (by login) with their archetype; first 5 alerts by
     developer and date; each team's best strategy with its posterior mean to
     3 places; the latest flagged week with its error to 2 places, if any.
-    Each section is an ordered limit over a full key.
+    The other sections are ordered limits over a full key.
     """
     from pyspark.sql import Window
 
@@ -195,8 +196,11 @@ def insights_digest(clusters: DataFrame, alerts: DataFrame, recommendations: Dat
     first_alerts = ranked(alerts, ["developer", "event_date", "repo_name"], 5, "alerts", F.col("developer"),
                           F.concat_ws(" ", F.col("event_date").cast("string"), F.col("type")), F.col("anomaly_score"))
     best = recommendations.where("is_best")
-    strat = ranked(best, ["team"], 1 << 20, "strategy", F.col("team"), F.col("strategy"),
-                   round_even(F.col("posterior_mean"), 3))
+    # One row per team, as many as there are: numbered by rank instead of an ordered window over all of them.
+    places = value_ranks(best, "team").select("team", (F.col("rows_before") + 1).cast("int").alias("pos"))
+    strat = best.join(places, "team").select(
+        F.lit("strategy").alias("section"), "pos", F.col("team").cast("string").alias("item"),
+        F.col("strategy").cast("string").alias("detail"), round_even(F.col("posterior_mean"), 3).cast("double").alias("value"))
     flagged = week_scores.where("is_anomaly")
     week = ranked(flagged, [F.col("week_start").desc(), "repo_name"], 1, "flagged_week", F.col("repo_name"),
                   F.col("week_start"), round_even(F.col("recon_error"), 2))
