@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.calendar import week_start
-from ..session import checkpoint_root
+from ..session import checkpoint_root, path_exists
 from . import gold, ingest
 
 KEY = ["event_date", "repo_name", "developer"]
@@ -31,10 +31,9 @@ class IncrementalTables:
         checkpoint_root(spark)
 
     def _read(self, name: str, schema) -> DataFrame:
-        try:
+        if path_exists(self.spark, f"{self.folder}/{name}"):
             return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        return self.spark.createDataFrame([], schema)
 
     def ledger(self) -> list[str]:
         return [r[0] for r in self._read("ledger", "period string").collect()]
@@ -69,9 +68,11 @@ class IncrementalTables:
         weeks = touched.select("repo_name", week_start(F.col("event_date")).alias("week_start")).distinct()
         daily_now = self.daily().withColumn("week_start", week_start(F.col("event_date")))
         rebuilt = gold.team_weekly_summary(daily_now.join(weeks, ["repo_name", "week_start"], "left_semi").drop("week_start"))
-        kept = self.weekly().join(weeks, ["repo_name", "week_start"], "left_anti")
+        same_weeks = self.weekly().join(weeks.select("week_start").distinct(), "week_start", "left_semi")
+        kept = same_weeks.select(*schemas.WEEKLY.fieldNames()).join(weeks, ["repo_name", "week_start"], "left_anti")
         weekly = kept.unionByName(rebuilt.select(*schemas.WEEKLY.fieldNames())).checkpoint(eager=True)
-        weekly.write.mode("overwrite").parquet(f"{self.folder}/weekly")
+        (weekly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("week_start").parquet(f"{self.folder}/weekly"))
         self._record(new)
 
     def _record(self, shards: Sequence[str]) -> None:

@@ -35,6 +35,12 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the storage that ``path`` names; storage errors are raised."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Where curated tables live: the session's warehouse folder (shared storage on a cluster)."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
