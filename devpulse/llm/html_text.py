@@ -114,12 +114,14 @@ def main_text(page: str, least: float = 0.1, most_linked: float = 0.5) -> str:
     own = [np.maximum(0, chars - links) / count, points / count]
     smooth = [np.convolve(np.pad(x, 1, mode="edge"), (0.25, 0.5, 0.25), "valid") for x in own]
     score = smooth[0] * (1 + np.log1p(smooth[1]))
-    strong = score >= least * score.max()
+    strong, plain = score >= least * score.max(), links / chars <= most_linked
+    if (strong & plain).any():
+        strong &= plain
     paths = list(sums)
     marked = [p for p, s in zip(paths, strong) if s]
     depth = next((i for i, steps in enumerate(zip(*marked)) if len(set(steps)) > 1), min(map(len, marked)))
     root = marked[0][:depth]
-    kept = {p for p, s, share in zip(paths, strong, links / chars) if s or (p[:depth] == root and share <= most_linked)}
+    kept = {p for p, s, own in zip(paths, strong, plain) if s or (p[:depth] == root and own)}
     return "\n".join(text for path, text, _ in blocks if path in kept)
 
 
