@@ -15,12 +15,16 @@ import re
 from array import array
 from functools import lru_cache
 
+import numpy as np
+
 END_ID = 2
 _RUN_CHARS = 2_000_000
 _CUT = re.compile(r"(?<=\S) ")
 # Keys of the caches are words that follow a space. One that follows none has this put before it; no text holds it.
 _BARE = "\ud800"
-_TRAILING = re.compile(r"(.*[A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?#%$&*|]+)", re.DOTALL)
+_LETTERS = frozenset(map(chr, [*range(65, 91), *range(97, 123), *range(192, 215), *range(216, 247), *range(248, 256)]))
+_ENDINGS = ".,;:!?#%$&*|"
+_WORDS_PER_LINE = 64
 
 
 def tokenizer_text(path: str) -> str:
@@ -37,35 +41,56 @@ def default_tokenizer(name: str) -> str:
 class WordEncoder:
     """Encodes texts to little-endian ids of 2 or 4 bytes each.
 
-    It remembers at most ``most_words`` words with their punctuation and
-    ``most_stems`` without; past that it forgets and encodes anew.
+    It remembers about ``most_words`` words, with and without the punctuation
+    behind them; past that it forgets and encodes anew.
     """
 
-    def __init__(self, tokenizer: str, width: int = 4, most_words: int = 600_000, most_stems: int = 700_000):
+    def __init__(self, tokenizer: str, width: int = 4, most_words: int = 900_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._code = {2: "H", 4: "I"}[width]
-        self._most_words, self._most_stems = most_words, most_stems
-        self._words: dict[str, bytes] = {}
-        self._stems: dict[str, bytes] = {}
+        self._most_words = most_words
+        self._known: dict[str, bytes] = {}
+        # One token of each word carries the vocabulary's word mark: the first in byte-level ones, else the last.
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._marks_end = bool(suffix)
+        vocabulary = self._tokenizer.get_vocab()
+        self._marked = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self._marked[[i for t, i in vocabulary.items() if (t.endswith(suffix) if suffix else t[0] == "Ġ")]] = True
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [array(self._code, x.ids).tobytes() for x in found]
 
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """The ids of words that follow a space and hold nothing but letters, encoded many to a line."""
+        lines = [" " + " ".join(words[k:k + _WORDS_PER_LINE]) for k in range(0, len(words), _WORDS_PER_LINE)]
+        ids = array(self._code)
+        for line in self._tokenizer.encode_batch_fast(lines, add_special_tokens=False):
+            ids.extend(line.ids)
+        marks = np.flatnonzero(self._marked[np.frombuffer(ids, f"u{ids.itemsize}")]) if ids else ()
+        if len(marks) != len(words):  # a vocabulary without such marks
+            return self._encode([" " + w for w in words])
+        data, cuts = ids.tobytes(), ((marks + self._marks_end) * ids.itemsize).tolist() if words else []
+        cuts = [0, *cuts] if self._marks_end else [*cuts, len(data)]
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+
     def _learn(self, words: set[str]) -> None:
-        ending = _TRAILING.fullmatch
-        parts = [(word, *found.groups()) if (found := ending(word)) else (word, word, None) for word in words]
-        stems = self._stems
-        wanted = {p[1] for p in parts} | {_BARE + p[2] for p in parts if p[2]}
-        if len(stems) + len(wanted) > self._most_stems:
-            stems.clear()
-        new = [s for s in wanted if s not in stems]
-        stems.update(zip(new, self._encode([s[1:] if s[:1] == _BARE else " " + s for s in new])))
-        self._words.update((w, stems[a] + stems[_BARE + b] if b else stems[a]) for w, a, b in parts)
+        known, ended = self._known, []
+        for word in words:
+            stem = word.rstrip(_ENDINGS)
+            if len(stem) < len(word) and stem[-1:] in _LETTERS:
+                ended.append((word, stem, _BARE + word[len(stem):]))
+        wanted = words.difference([e[0] for e in ended]).union([e[1] for e in ended], [e[2] for e in ended])
+        letters, others = [], []
+        for piece in wanted.difference(known):
+            (letters if piece.isalpha() and (piece.isascii() or max(piece) <= "ÿ") else others).append(piece)
+        known.update(zip(letters, self._encode_letters(letters)))
+        known.update(zip(others, self._encode([p[1:] if p[:1] == _BARE else " " + p for p in others])))
+        known.update([(word, known[stem] + known[ending]) for word, stem, ending in ended])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes; works through about two million characters at a time."""
@@ -95,12 +120,12 @@ class WordEncoder:
             words[0] = _BARE + words[0]
             cut.append(words)
         words = set().union(*filter(None, cut))
-        new = words.difference(self._words)
-        if len(self._words) + len(new) > self._most_words:
-            self._words.clear()
+        new = words.difference(self._known)
+        if len(self._known) + len(new) > self._most_words:
+            self._known.clear()
             new = words
         self._learn(new)
-        known = self._words.__getitem__
+        known = self._known.__getitem__
         return [b"".join(map(known, c)) if c else self._encode([text])[0] for text, c in zip(texts, cut)]
 
 
