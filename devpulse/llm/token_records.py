@@ -126,7 +126,8 @@ def read_token_records(index: DataFrame, folder: str, width: int = 2) -> DataFra
                         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                                          ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return files.repartition("file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # The rows are few and small but stand for whole files, so their number of partitions must not be left to their size.
+    return files.repartition(max(1, files.count()), "file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

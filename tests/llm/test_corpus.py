@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 import zlib
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -13,7 +14,7 @@ import pytest
 
 from devpulse.llm import (chat_format, html_text, packing, quality, sharding, source_mixing, text_dedup, token_records,
                           vector_dedup, vector_search)
-from devpulse.llm.tokens import default_tokenizer, tokenizer_text
+from devpulse.llm.tokens import WordEncoder, default_tokenizer, tokenizer_text
 
 ODD = ["", None, " ", "\n\t", "one", "One", "a  b\n\n c  ", "<|endoftext|> x", "it's É!! ###", "word " * 3000, "\x00 nul"]
 DOCS = "doc_id long, text string, source string, text_a string, _part int"
@@ -37,9 +38,26 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, DOCS).repartition(3)
 
 
-def _ids(name, text):
+@lru_cache
+def _tokenizer(name):
     from tokenizers import Tokenizer
-    return np.array(Tokenizer.from_file(default_tokenizer(name)).encode(text or "", add_special_tokens=False).ids + [2], "<u4")
+    return Tokenizer.from_file(default_tokenizer(name))
+
+
+def _ids(name, text):
+    return np.array(_tokenizer(name).encode(text or "", add_special_tokens=False).ids + [2], "<u4")
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_word_by_word_ids_equal_whole_text_ids(name, texts):
+    rng = random.Random(6)
+    parts = ["a", "B", "é", "ª", "µ", "ß", "İ", "ς", "中", "e\u0301", "don't", "x.", "y!?", "z's", " ", "  ", "\t", "\n", ".", "1", "_", "×"]
+    odd = [t or "" for t in texts] + ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(3000)]
+    for most_words in (900_000, 10):  # with room for all words, and forgetting them between calls
+        encoder = WordEncoder(tokenizer_text(default_tokenizer(name)), most_words=most_words)
+        found = encoder.encode(odd[:1000]) + encoder.encode(odd[1000:])
+        for text, ids in zip(odd, found):
+            assert np.array_equal(np.frombuffer(ids, "<u4"), _ids(name, text)[:-1])
 
 
 def test_chat_examples_read_back(spark):
