@@ -5,6 +5,7 @@ import itertools
 import math
 
 import numpy as np
+from pyspark.ml.regression import GBTRegressor
 
 from devpulse import schemas
 from devpulse.operators import anomaly, clustering, explain, forecast, isolation
@@ -203,3 +204,21 @@ def test_projection_and_reconstruction_match_numpy(spark, sf001, scratch):
     got = weeks.sort_values(["repo_name", "week_start"]).recon_error.to_numpy()
     assert np.allclose(got, err, atol=1e-9)
     assert weeks.is_anomaly.sum() <= math.ceil(0.10 * len(weeks))
+
+
+def test_boosting_stops_at_the_best_validated_round(spark):
+    assert forecast.best_round([5.0, 4.0, 4.5, 4.2, 3.0], 2) == 1
+    assert forecast.best_round([5.0, 4.0, 4.5, 3.0, 3.5], 3) == 3
+    rng = np.random.default_rng(3)
+    x = rng.uniform(-1, 1, (600, 5))
+    y = np.sign(x).sum(axis=1) + rng.normal(0, 0.5, 600)  # no tree of depth 2 can tell five signs
+    rows = [(*map(float, a), float(b), k % 3 == 0) for k, (a, b) in enumerate(zip(x, y))]
+    names = list("abcde")
+    data = spark.createDataFrame(rows, ", ".join(f"{n} double" for n in names) + ", label double, held boolean")
+    data = forecast.assemble(data.coalesce(1), names).cache()
+    train, valid = data.where("not held"), data.where("held")
+    booster = GBTRegressor(maxIter=40, maxDepth=2, stepSize=0.5, subsamplingRate=0.8, seed=1, labelCol="label")
+    model = forecast.fit_with_patience(booster, train, valid, patience=5)
+    errors = model.evaluateEachIteration(valid, "squared")
+    assert 1 < model.getNumTrees <= 40
+    assert errors[-1] == min(errors) < errors[0] / 2
