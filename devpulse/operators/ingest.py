@@ -28,9 +28,16 @@ SCOPED_COLUMNS = ("created_at", "event_date", "event_type", "repo_name", "actor_
                   "action", "number", "pr_merged", "review_state")
 
 
-def flatten_events(raw: DataFrame) -> DataFrame:
-    """Flatten repo and actor, derive the UTC date, and read the typed payload fields."""
+def flatten_events(raw: DataFrame, nested_review_numbers: bool = False) -> DataFrame:
+    """Flatten repo and actor, derive the UTC date, and read the typed payload fields.
+
+    ``nested_review_numbers`` also looks for a review's number below its pull request.
+    """
     doc = parse_payload("payload")
+    number = whole_number_at(doc, "$.number")
+    if nested_review_numbers:
+        number = F.coalesce(number, F.when(F.col("type") == "PullRequestReviewEvent",
+                                           whole_number_at(doc, "$.pull_request.number")))
     return raw.select(
         "created_at",
         F.to_date("created_at").alias("event_date"),
@@ -38,7 +45,7 @@ def flatten_events(raw: DataFrame) -> DataFrame:
         F.col("repo.name").alias("repo_name"),
         F.col("actor.login").alias("actor_login"),
         text_at(doc, "$.action").alias("action"),
-        whole_number_at(doc, "$.number").alias("number"),
+        number.alias("number"),
         boolean_at(doc, "$.pull_request.merged").alias("pr_merged"),
         text_at(doc, "$.review.state").alias("review_state"),
     )
@@ -54,13 +61,13 @@ def filter_events(raw: DataFrame, repos: DataFrame, types: Sequence[str] = METRI
     return kept.join(names, kept["repo"]["name"] == names["_repo"], "left_semi")
 
 
-def scoped_events(raw: DataFrame, repos: DataFrame) -> DataFrame:
+def scoped_events(raw: DataFrame, repos: DataFrame, nested_review_numbers: bool = False) -> DataFrame:
     """Tracked-repo events the metrics use, flattened; repeated archive rows are kept.
 
     Every PushEvent and PullRequestReviewEvent is kept; PullRequestEvent and
     IssuesEvent rows only when their action is opened, closed or reopened.
     """
-    flat = flatten_events(filter_events(raw, repos))
+    flat = flatten_events(filter_events(raw, repos), nested_review_numbers)
     keep = (F.col("event_type").isin(*ALWAYS_KEPT)
             | (F.col("event_type").isin(*ACTION_FILTERED) & F.col("action").isin(*KEPT_ACTIONS)))
     return flat.where(keep)

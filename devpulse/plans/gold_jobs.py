@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators import gold, ingest
+from ..operators import curated, gold, ingest
 from ..session import warehouse_root
 from ..sources.csv_io import export_csv, read_csv_table
 from ..sources.tables import replace_table, write_parquet
@@ -131,3 +131,9 @@ def pr_closings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def pr_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per PR: review count and counts by review state."""
     return gold.pr_reviews(inputs.scoped(spark, data_dir))
+
+
+def curated_events_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each event of the tracked repositories once, with current names, over all shards; replaces the curated table."""
+    events = curated.curated_events(inputs.archive(spark, data_dir, None), inputs.tracked(spark, data_dir))
+    return replace_table(events, "curated_events", root=root)

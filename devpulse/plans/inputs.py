@@ -7,6 +7,8 @@ a lost executor recomputes from the checkpoint rather than from the archive.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
@@ -29,8 +31,9 @@ def active_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_repo_names(tracked(spark, data_dir))
 
 
-def scoped(spark: SparkSession, data_dir: str, periods=ingest.DEFAULT_PERIODS) -> DataFrame:
-    return ingest.scoped_events(archive(spark, data_dir, periods), active_repos(spark, data_dir))
+def scoped(spark: SparkSession, data_dir: str, periods=ingest.DEFAULT_PERIODS,
+           nested_review_numbers: bool = False) -> DataFrame:
+    return ingest.scoped_events(archive(spark, data_dir, periods), active_repos(spark, data_dir), nested_review_numbers)
 
 
 def daily(spark: SparkSession, data_dir: str, periods=ingest.DEFAULT_PERIODS) -> DataFrame:
@@ -63,3 +66,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the session's shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def steady_layout(df: DataFrame, *keys: str, per_partition: int = 100_000) -> DataFrame:
+    """Materialise ``df`` in partitions and an order that depend on its rows only, for seeded fits that draw by partition."""
+    rows = materialize(df)
+    parts = max(8, math.ceil(rows.count() / per_partition))
+    return materialize(rows.repartition(parts, *keys).sortWithinPartitions(*keys))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import chat, dashboard, features as feat, monitoring, reports
+from ..operators import chat, dashboard, features as feat, monitoring, pull_requests, reports
 from . import inputs
 
 
@@ -95,3 +96,14 @@ def insights_digest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     clusters = cluster_jobs.cluster_developers(spark, data_dir)
     recs = strategy_jobs.sprint_strategy_report(spark, data_dir)
     return reports.insights_digest(clusters, alerts, recs, weeks)
+
+
+def review_network_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who reviews whose pull requests, how often and how soon."""
+    return pull_requests.review_network(inputs.scoped(spark, data_dir, nested_review_numbers=True))
+
+
+def open_pr_backlog_job(spark: SparkSession, data_dir: str, as_of: str = "2026-02-01 00:00:00") -> DataFrame:
+    """Pull requests still open at ``as_of`` (UTC), to find stuck work."""
+    scoped = inputs.scoped(spark, data_dir, nested_review_numbers=True)
+    return pull_requests.open_pr_backlog(scoped, F.lit(as_of).cast("timestamp"))
