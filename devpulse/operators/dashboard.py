@@ -82,23 +82,21 @@ def pr_cycle_phases(scoped: DataFrame) -> DataFrame:
     """Mean hours of merged PRs per repo: opening → first review → first approval → merge.
 
     Only reviews between the opening and the merging close (inclusive) count.
-    One window keyed by (repo, number) places the PR's bounds on its review
-    rows; the following aggregate reuses that partitioning.
+    Openings and merges are aggregated to one row per PR before its reviews
+    join them, so a PR with very many reviews can be split across tasks.
     """
-    t = F.col("event_type")
-    rows = scoped.where(t.isin("PullRequestEvent", "PullRequestReviewEvent") & F.col("number").isNotNull())
-    pr = Window.partitionBy("repo_name", "number")
-    opened = F.min(F.when((t == "PullRequestEvent") & (F.col("action") == "opened"), F.col("created_at"))).over(pr)
-    merged = F.min(F.when((t == "PullRequestEvent") & (F.col("action") == "closed") & (F.col("pr_merged") == True),
-                          F.col("created_at"))).over(pr)
-    bounded = rows.withColumns({"_open": opened, "_merge": merged}).where(
-        F.col("_open").isNotNull() & F.col("_merge").isNotNull())
-    in_span = ((t == "PullRequestReviewEvent") & (F.col("created_at") >= F.col("_open"))
-               & (F.col("created_at") <= F.col("_merge")))
-    per_pr = bounded.groupBy("repo_name", "number").agg(
-        F.first("_open").alias("o"), F.first("_merge").alias("m"),
-        F.min(F.when(in_span, F.col("created_at"))).alias("rv"),
-        F.min(F.when(in_span & (F.col("review_state") == "approved"), F.col("created_at"))).alias("ap"))
+    key, at = ["repo_name", "number"], F.col("created_at")
+    requests = scoped.where((F.col("event_type") == "PullRequestEvent") & F.col("number").isNotNull())
+    bounds = requests.groupBy(*key).agg(
+        F.min(F.when(F.col("action") == "opened", at)).alias("o"),
+        F.min(F.when((F.col("action") == "closed") & F.col("pr_merged"), at)).alias("m")
+    ).where(F.col("o").isNotNull() & F.col("m").isNotNull())
+    reviews = scoped.where((F.col("event_type") == "PullRequestReviewEvent") & F.col("number").isNotNull()).select(
+        *key, "created_at", "review_state")
+    in_span = at.between(F.col("o"), F.col("m"))
+    per_pr = reviews.join(bounds, key, "right").groupBy(*key, "o", "m").agg(
+        F.min(F.when(in_span, at)).alias("rv"),
+        F.min(F.when(in_span & (F.col("review_state") == "approved"), at)).alias("ap"))
     to_review = hours_between(F.col("o"), F.col("rv"))
     to_approval = hours_between(F.col("rv"), F.col("ap"))
     to_merge = hours_between(F.coalesce("ap", "rv", "o"), F.col("m"))

@@ -48,19 +48,28 @@ def active_developers(day_totals: DataFrame, min_days: int = 8) -> DataFrame:
 
 
 def lag_features(daily_cal: DataFrame, features: Sequence[str] = schemas.LAG, n: int = 5,
-                 order: Sequence[str] = ("event_date", "repo_name"), keep: Sequence[str] = ()) -> DataFrame:
+                 keep: Sequence[str] = (), block: int = 100_000) -> DataFrame:
     """``{f}_lag{k}``: the feature from the k-th previous row of the developer, date gaps ignored.
 
-    Rows are ordered by ``order`` within each developer. Rows with fewer than n
-    previous rows are dropped. All lags share one window, so one sort per
-    developer serves all 5 × 10 columns.
+    Rows are ordered by date and repository within each developer; rows with
+    fewer than n previous rows are dropped. A developer's rows are numbered day
+    by day and cut into blocks of ``block`` rows (more than n), each sorted on
+    its own with the n rows before it as context: a bot active in every
+    repository spreads over many tasks.
     """
-    w = Window.partitionBy("developer").orderBy(*order)
+    per_day = daily_cal.groupBy("developer", "event_date").agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy("developer").orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select("developer", "event_date", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    in_day = F.row_number().over(Window.partitionBy("developer", "event_date").orderBy("repo_name"))
+    placed = daily_cal.join(offsets, ["developer", "event_date"]).withColumn("_row", F.col("_before") + in_day - 1)
+    home = F.floor(F.col("_row") / F.lit(block))
+    context = F.when(F.col("_row") % block >= block - n, home + 1)
+    blocks = placed.withColumn("_block", F.explode(F.array_compact(F.array(home, context))))
+    w = Window.partitionBy("developer", "_block").orderBy("_row")
     lags = {f"{f}_lag{k}": F.lag(F.col(f), k).over(w).cast("long") for f in features for k in range(1, n + 1)}
-    out = daily_cal.select("developer", "event_date", "repo_name", "commits",
-                           *[c.alias(name) for name, c in lags.items()], *keep,
-                           F.row_number().over(w).alias("_row"))
-    return out.where(F.col("_row") > n).drop("_row")
+    out = blocks.select("developer", "event_date", "repo_name", "commits",
+                        *[c.alias(name) for name, c in lags.items()], *keep, "_row", "_block")
+    return out.where((F.col("_row") >= n) & (F.col("_block") == home)).drop("_row", "_block")
 
 
 def lag_columns(features: Sequence[str] = schemas.LAG, n: int = 5) -> list[str]:

@@ -34,7 +34,7 @@ def daily_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lag_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.lag_features(daily_with_calendar(spark, data_dir))
+    return feat.lag_features(inputs.materialize(daily_with_calendar(spark, data_dir)))
 
 
 def developer_zscores_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def commit_percentile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_developers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.encode_developers(inputs.daily(spark, data_dir))
+    return feat.encode_developers(inputs.materialize(inputs.daily(spark, data_dir).select("developer").distinct()))
 
 
 def date_split_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import evaluation, features as feat, forecast
+from .. import schemas
+from ..operators import evaluation, explain, features as feat, forecast
 from ..session import checkpoint_root, warehouse_root
 from ..sources.models import save_pipeline
 from ..sources.tables import replace_table
@@ -19,11 +20,12 @@ def _models_dir(spark, root):
     return f"{(root or warehouse_root(spark)).rstrip('/')}/models/forecast"
 
 
-def model_rows(spark: SparkSession, data_dir: str, with_codes: bool = False) -> DataFrame:
-    rows, _ = forecast.lag_model_rows(feature_jobs.daily_with_calendar(spark, data_dir))
-    if with_codes:
-        rows = rows.join(feat.encode_developers(inputs.daily(spark, data_dir)), "developer")
-    return inputs.materialize(rows)
+def model_rows(spark: SparkSession, data_dir: str, with_codes: bool = False, daily: DataFrame | None = None) -> DataFrame:
+    """The tabular models' rows; the archive is read once, or not at all when ``daily`` is given."""
+    daily = inputs.materialize(inputs.daily(spark, data_dir)) if daily is None else daily
+    calendar = feat.calendar_features(daily, target=None)
+    rows = forecast.lag_model_rows(inputs.materialize(feat.lag_features(calendar, keep=schemas.CALENDAR)))
+    return rows.join(feat.encode_developers(daily), "developer") if with_codes else rows
 
 
 def mean_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +99,6 @@ def next_day_forecast(spark: SparkSession, data_dir: str, root: str | None = Non
     scaler, feature order and version are saved with the model, and held-out
     MAE, RMSE and R² are written next to the mean baseline's.
     """
-    from .. import schemas
     from ..operators import reports
     from ..sources.models import scaler_table
     checkpoint_root(spark)
@@ -136,12 +137,12 @@ def next_day_forecast(spark: SparkSession, data_dir: str, root: str | None = Non
     return reports.forecast_counts(pred).select("developer", "commits", "prs", "reviews")
 
 
-def multi_week_forecast(spark: SparkSession, data_dir: str, horizon: int = 3, root: str | None = None) -> DataFrame:
+def multi_week_forecast(spark: SparkSession, data_dir: str, horizon: int = 3, root: str | None = None,
+                        weekly: DataFrame | None = None) -> DataFrame:
     """Per repository: commits for the three weeks after its last week, with held-out error per step."""
     from pyspark.sql import Window
-    from .. import schemas
     checkpoint_root(spark)
-    weekly = inputs.materialize(inputs.weekly(spark, data_dir))
+    weekly = inputs.materialize(inputs.weekly(spark, data_dir)) if weekly is None else weekly
     samples = inputs.materialize(feat.position_split(feat.multi_step_windows(weekly, horizon=horizon)))
     train = samples.where(~F.col("is_test"))
     if train.limit(1).count() == 0:
@@ -181,10 +182,10 @@ def multi_week_forecast(spark: SparkSession, data_dir: str, horizon: int = 3, ro
     return out
 
 
-def explain_predictions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def explain_predictions(spark: SparkSession, data_dir: str, root: str | None = None,
+                        daily: DataFrame | None = None) -> DataFrame:
     """Exact Shapley attributions of the gbt preset's log-space output for every feature row."""
-    from ..operators import explain
-    rows = model_rows(spark, data_dir)
+    rows = model_rows(spark, data_dir, daily=daily)
     _, fitted = _predict(spark, data_dir, ("gbt",), root, rows)
     ensemble = explain.read_ensemble(spark, f"{_models_dir(spark, root)}/gbt/model")
     leaves, base = explain.leaf_tables(ensemble)

@@ -135,3 +135,12 @@ def test_commit_messages_csv_round_trip(spark, scratch):
     export_csv(df, path)
     assert sorted(map(tuple, read_csv_table(spark, path, schemas.COMMIT_TEXT).collect()), key=str) == \
         sorted(map(tuple, df.collect()), key=str)
+
+
+def test_lags_do_not_depend_on_how_a_busy_developer_is_split(spark, sf0001):
+    daily = feat.calendar_features(inputs.materialize(inputs.daily(spark, sf0001)), target=None)
+    # One made-up account holds every row, as a bot active in all repositories would.
+    one = daily.dropDuplicates(["event_date", "repo_name"]).withColumn("developer", F.lit("bot"))
+    one = inputs.materialize(one)
+    whole, split = (sorted(map(tuple, feat.lag_features(one, block=b).collect())) for b in (100_000, 7))
+    assert len(whole) == one.count() - 5 and whole == split

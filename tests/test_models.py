@@ -9,7 +9,7 @@ from pyspark.ml.regression import GBTRegressor
 
 from devpulse import schemas
 from devpulse.operators import anomaly, clustering, explain, forecast, isolation
-from devpulse.plans import forecast_jobs, inputs
+from devpulse.plans import forecast_jobs, inputs, refresh_jobs
 
 
 def test_flag_by_percentile_known_case(spark):
@@ -222,3 +222,10 @@ def test_boosting_stops_at_the_best_validated_round(spark):
     errors = model.evaluateEachIteration(valid, "squared")
     assert 1 < model.getNumTrees <= 40
     assert errors[-1] == min(errors) < errors[0] / 2
+
+
+def test_a_failed_job_is_reported_and_later_jobs_run(spark):
+    def broken():
+        raise ValueError("no rows")
+    report = refresh_jobs.run_jobs(spark, {"first": broken, "second": lambda: spark.range(3)}).collect()
+    assert [tuple(r) for r in report] == [(1, "first", "FAIL", None, "no rows"), (2, "second", "OK", 3, None)]
