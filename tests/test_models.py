@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from devpulse import schemas
 from devpulse.operators import anomaly, clustering, explain, forecast, isolation
@@ -229,3 +230,10 @@ def test_a_failed_job_is_reported_and_later_jobs_run(spark):
         raise ValueError("no rows")
     report = refresh_jobs.run_jobs(spark, {"first": broken, "second": lambda: spark.range(3)}).collect()
     assert [tuple(r) for r in report] == [(1, "first", "FAIL", None, "no rows"), (2, "second", "OK", 3, None)]
+
+
+def test_every_tree_samples_the_whole_table(spark):
+    rows = spark.range(40_000).select("id", F.rand(1).alias("x"))
+    nodes, psi = isolation.fit_isolation_forest(rows, ["x"], ["id"], trees=5)
+    assert psi == 256
+    assert [r["size"] for r in nodes.where("node = 0").collect()] == [256] * 5
