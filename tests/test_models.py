@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from devpulse import schemas
 from devpulse.operators import anomaly, clustering, explain, forecast, isolation
-from devpulse.plans import forecast_jobs, inputs, refresh_jobs
+from devpulse.plans import cluster_jobs, forecast_jobs, inputs, refresh_jobs
 
 
 def test_flag_by_percentile_known_case(spark):
@@ -237,3 +237,13 @@ def test_every_tree_samples_the_whole_table(spark):
     nodes, psi = isolation.fit_isolation_forest(rows, ["x"], ["id"], trees=5)
     assert psi == 256
     assert [r["size"] for r in nodes.where("node = 0").collect()] == [256] * 5
+
+
+def test_planted_developer_groups_are_recovered(spark, scratch):
+    # Made-up daily rows: three groups far apart in every count, with no two developers alike.
+    rows = [(dt.date(2026, 1, 5), "a/b", f"g{g}d{i}", *[g * 100 + (7 * i + 3 * c) % 11 for c in range(len(schemas.DAILY_COUNTS))])
+            for g in range(3) for i in range(6)]
+    daily = spark.createDataFrame(rows, schemas.DAILY)
+    got = cluster_jobs.cluster_developers(spark, "", ks=range(2, 5), restarts=3, root=f"{scratch}/planted", daily=daily).collect()
+    assert len(got) == 18 and len({r.cluster for r in got}) == 3
+    assert len({(r.developer[:2], r.cluster) for r in got}) == 3
