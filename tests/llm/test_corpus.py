@@ -200,6 +200,19 @@ def test_vectors_equal_brute_force(spark):
     assert vector_search.nearest_vectors(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_groups_larger_than_a_leaf_keep_all_links(spark):
+    rng = np.random.default_rng(4)
+    unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
+    rows = unit(rng.standard_normal((3000, 64)))
+    rows[:1000] = unit(rows[0] + 0.23 * rows[:1000])
+    rows[1000:1300] = unit(rows[1300:1600] + 0.3 * unit(rng.standard_normal((300, 64))))
+    rows = unit(rows.astype(np.float32).astype(float))
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(rows)], "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: r for r in vector_dedup.near_duplicate_vectors(df, leaf_rows=100).collect()}
+    assert [got[i].n_links for i in range(3000)] == ((rows @ rows.T >= 0.93).sum(axis=1) - 1).tolist()
+    assert {got[i].component_id for i in range(1000)} == {0} and got[0].n_links > 900
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(500)]
