@@ -4,7 +4,8 @@ Groups are packed by best-fit decreasing: sorted by size, each enters the shard
 with the tightest remaining capacity that holds it. Doing this for every group
 in one place would not scale, so groups are first packed into parcels, in
 parallel, and then the parcels, whose number does not grow with the table, into
-shards of the smallest capacity that suffices.
+shards of the smallest capacity that suffices. Groups too large for an even deal
+get shards of their own first.
 """
 
 from __future__ import annotations
@@ -82,13 +83,39 @@ def smallest_capacity(sizes: list[int], shards: int) -> int:
     return high
 
 
+def deal_evenly(sizes: list[int], shards: int) -> list[int]:
+    """The shard of each item, so that shards get near equal sizes.
+
+    An item above the mean shard gets a shard of its own, and so do items that
+    can only share one above it; the others are spread over the remaining shards.
+    """
+    dealt, left, shard = [0] * len(sizes), sorted(range(len(sizes)), key=lambda i: -sizes[i]), 0
+    while left:
+        weights, free = [sizes[i] for i in left], shards - shard
+        bins = [0] + [1] * (len(left) - 1)
+        if weights[0] * free < sum(weights):
+            bins, _ = best_fit_decreasing(weights, smallest_capacity(weights, free))
+            filled = np.bincount(bins, weights, free)
+            if filled.min() >= 0.99 * filled.max():
+                for item, b in zip(left, bins):
+                    dealt[item] = shard + b
+                break
+            fullest = filled.argmax()
+            bins = [int(b != fullest) for b in bins]
+        for item, b in zip(left, bins):
+            if b == 0:
+                dealt[item] = shard
+        left, shard = [item for item, b in zip(left, bins) if b], shard + 1
+    return dealt
+
+
 def shard_documents(documents: DataFrame, shards: int | None = 8, capacity: int | None = None,
                     parcels_per_shard: int = 512, groups_per_task: int = 100_000) -> DataFrame:
     """Assign every document a ``shard`` and a gapless ``slot`` in it; equal texts stay together.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes plus 1), ``text_crc32``,
     ``shard`` and ``slot``. Give either the number of ``shards``, which get near
-    equal sizes, or a ``capacity`` in bytes, for which as few shards as possible
+    equal sizes as far as groups larger than a shard allow, or a ``capacity`` in bytes, for which as few shards as possible
     are filled. A NULL text has no bytes and groups with empty texts. A group
     larger than the capacity gets a shard of its own. ``doc_id`` is unique.
     """
@@ -114,7 +141,7 @@ def shard_documents(documents: DataFrame, shards: int | None = 8, capacity: int
     # About shards * parcels_per_shard rows, whatever the table's size, and one partly filled parcel per task.
     sizes = parcels.groupBy("parcel").agg(F.sum("bytes").alias("bytes")).orderBy("parcel").collect()
     weights = [r.bytes for r in sizes]
-    bins, _ = best_fit_decreasing(weights, capacity or smallest_capacity(weights, shards))
+    bins = best_fit_decreasing(weights, capacity)[0] if capacity else deal_evenly(weights, shards)
     places = documents.sparkSession.createDataFrame(
         [(r.parcel, b) for r, b in zip(sizes, bins)], "parcel long, shard int")
     placed = parcels.join(F.broadcast(places), "parcel").select(*group, "shard")

@@ -137,6 +137,23 @@ def test_shards_are_even_and_keep_equal_texts_together(docs, texts):
     assert sharding.shard_documents(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("copies", [250, 500, 1000])
+def test_a_large_group_leaves_the_other_shards_even(spark, copies):
+    rows = [(i, "same text" if i < copies else f"text {i:04}") for i in range(copies + 1000)]
+    sizes = [0] * 8
+    for r in sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        sizes[r.shard] += r.size
+    large, *others = sorted(sizes, reverse=True)
+    assert large == 10 * copies and min(others) >= 0.95 * max(others)
+
+
+def test_items_of_half_a_shard_or_more_are_dealt_evenly():
+    assert sorted(np.bincount(sharding.deal_evenly([10] * 9, 8), minlength=8)) == [1] * 7 + [2]
+    sizes = [100] * 9 + [1] * 300
+    filled = np.bincount(sharding.deal_evenly(sizes, 8), sizes, 8)
+    assert filled.max() == 200 and sorted(filled)[0] >= 140
+
+
 def test_token_records_round_trip(spark, docs, texts):
     folder = token_records.new_folder(spark, "records-test")
     index = token_records.write_token_records(docs, folder, tokenizer_text(default_tokenizer("word_bpe_49k.json")))
