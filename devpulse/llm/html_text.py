@@ -38,11 +38,15 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 # Elements that end an open element of the listed kinds when they start.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}}
+_ARTICLE = {"article", "main"}
 _ASIDE = set("nav footer aside form head dialog menu header".split())
 _ASIDE_NAMES = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
                    "cookies disqus footer login menu modal nav navbar navigation newsletter notice notices pagination "
                    "popup promo related share sidebar signup social sponsor sponsored subscribe toolbar widget "
                    "complementary contentinfo search alert masthead header".split())
+_REPLIES = {"comment", "comments", "disqus"}
+# A name with one of these words tells what a page has or allows (``has-sidebar``, ``comments-open``), not what an element is.
+_STATES = set("has have with without no is open opened closed enabled disabled on off allowed".split())
 
 
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
@@ -88,11 +92,41 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
 
 
 def _label(tag: str, attributes: str, stack: list[tuple[str, str]]) -> str:
-    """The element's step in a tag path; one that starts with ``!`` leads away from the article."""
-    names = {w.lower() for m in _NAMES.finditer(attributes or "") for w in _WORDS.findall(m[2] or m[3] or m[4] or "")}
-    inside = any(t in ("article", "main") for t, _ in stack)
-    aside = tag in _ASIDE and not (tag == "header" and inside) or (tag not in ("html", "body") and names & _ASIDE_NAMES)
-    return ("!" if aside else "") + tag
+    """The element's step in a tag path: ``!`` before it leads away from the article, ``?`` does so by name only."""
+    names = set()
+    for m in _NAMES.finditer(attributes or ""):
+        for name in (m[2] or m[3] or m[4] or "").split():
+            words = {w.lower() for w in _WORDS.findall(name)}
+            names |= words if not words & _STATES else set()
+    inside = any(t in _ARTICLE for t, _ in stack)
+    if inside:
+        names = set() if tag == "header" else names - {"header"}
+    if tag in _ASIDE and not (tag == "header" and inside) or (tag not in _ARTICLE and tag not in ("html", "body") and names & _REPLIES):
+        return "!" + tag
+    return "?" + tag if tag not in ("html", "body") and names & _ASIDE_NAMES else tag
+
+
+def _without_sides(blocks: list[tuple[tuple[str, ...], str, int]]) -> list[tuple[tuple[str, ...], str, int]]:
+    """The blocks outside side elements.
+
+    Names don't count for an article and the elements around it if it holds
+    most of the page's text: a layout is often named after its sidebar.
+    """
+    clean, wrapped = [], []
+    for path, text, linked in blocks:
+        if any(step[0] == "!" for step in path):
+            continue
+        plain = tuple(step.lstrip("?") for step in path)
+        last = max((i for i, step in enumerate(plain) if step in _ARTICLE), default=-1)
+        if path == plain:
+            clean.append((plain, text, linked))
+        if path[last + 1:] == plain[last + 1:]:
+            wrapped.append((plain, text, linked))
+    return wrapped if _unlinked(wrapped) > 3 * _unlinked(clean) else clean
+
+
+def _unlinked(blocks: list[tuple[tuple[str, ...], str, int]]) -> int:
+    return sum(max(0, len(text) - linked) for _, text, linked in blocks)
 
 
 def main_text(page: str, least: float = 0.1, most_linked: float = 0.5) -> str:
@@ -102,7 +136,7 @@ def main_text(page: str, least: float = 0.1, most_linked: float = 0.5) -> str:
     ``most_linked`` the share of linked text up to which other paths around it
     belong to it.
     """
-    blocks = [b for b in text_blocks(page) if not any(step[0] == "!" for step in b[0])]
+    blocks = _without_sides(text_blocks(page))
     if "<article" in page.lower() or "<main" in page.lower():
         blocks = [b for b in blocks if "article" in b[0] or "main" in b[0]]
     if not blocks:

@@ -252,3 +252,22 @@ def test_main_text_of_pages(spark):
     assert [r.text for r in found] == ["A & B\nFirst line. More\nSecond, line.", "", "",
                                        "Some long text, with commas, here.\nAnd more of it.", "<", "just text"]
     assert all(r.n_chars == len(r.text) for r in found)
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'><article>{}</article></div>",
+    "<div class='content has-sidebar'>{}</div>",
+    "<div class='sidebar-layout'><main>{}</main></div><div>Some rights reserved.</div>",
+    "<article class='post comments-open'>{}</article>",
+    "<article class='post sponsored'>{}<div class='related'><p>Read this too.</p></div></article>",
+    "<main><article>{}</article><div id='comments'><article class='comment'><p>" + "I disagree, at length. " * 50 + "</p></article></div></main>"])
+def test_names_of_wrappers_do_not_hide_the_article(page):
+    text = "<h1>Title</h1><p>A first sentence, and some more.</p><p>A second one, which is longer than the first.</p>"
+    assert html_text.main_text(f"<body>{page.format(text)}</body>") == (
+        "Title\nA first sentence, and some more.\nA second one, which is longer than the first.")
+
+
+def test_headers_inside_an_article_belong_to_it():
+    for header in ("<header class='entry-header'><h1>Title</h1></header>", "<div class='post-header'><h1>Title</h1></div>"):
+        page = f"<body><header>Site</header><article>{header}<p>A sentence, and some more.</p></article></body>"
+        assert html_text.main_text(page) == "Title\nA sentence, and some more."
