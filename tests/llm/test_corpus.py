@@ -271,3 +271,14 @@ def test_headers_inside_an_article_belong_to_it():
     for header in ("<header class='entry-header'><h1>Title</h1></header>", "<div class='post-header'><h1>Title</h1></div>"):
         page = f"<body><header>Site</header><article>{header}<p>A sentence, and some more.</p></article></body>"
         assert html_text.main_text(page) == "Title\nA sentence, and some more."
+
+
+@pytest.mark.parametrize("page", [
+    "<aside><article><p>A teaser.</p></article></aside><div>{}</div>",
+    "<div class='sidebar'><article><p>A teaser.</p></article></div><div>{}</div>",
+    "<!-- <main> --><script>var a = '<article>';</script><div>{}</div>",
+    "<div>{}</div><div><article><a href='x'>A linked teaser.</a></article></div>"])
+def test_a_teaser_does_not_replace_the_text(page):
+    text = "<p>A first sentence, and some more.</p><p>A second one, which is longer than the first.</p>"
+    assert html_text.main_text(f"<body>{page.format(text)}</body>") == (
+        "A first sentence, and some more.\nA second one, which is longer than the first.")
