@@ -6,8 +6,8 @@ over the neighbouring paths in page order and fused into one score. Paths that
 score near the page's best mark where the article is; text around them belongs
 to it unless it is mostly links. Paths through elements that never hold the
 article (navigation, footers, forms, adverts, comments and the like, told by tag,
-class, id or role) carry no weight, and if most of the text lies in a marked
-article, only paths inside count.
+class, id or role) carry no weight. If most of the text lies in a marked article,
+all of it is taken, lists of links included, and nothing else.
 """
 
 from __future__ import annotations
@@ -139,7 +139,7 @@ def main_text(page: str, least: float = 0.1, most_linked: float = 0.5) -> str:
     blocks = _without_sides(text_blocks(page))
     inside = [b for b in blocks if not _ARTICLE.isdisjoint(b[0])]
     if 2 * _unlinked(inside) > _unlinked(blocks):
-        blocks = inside
+        return "\n".join(text for _, text, _ in inside)
     if not blocks:
         return ""
     sums: dict[tuple[str, ...], np.ndarray] = defaultdict(lambda: np.zeros(4))

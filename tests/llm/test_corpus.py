@@ -282,3 +282,9 @@ def test_a_teaser_does_not_replace_the_text(page):
     text = "<p>A first sentence, and some more.</p><p>A second one, which is longer than the first.</p>"
     assert html_text.main_text(f"<body>{page.format(text)}</body>") == (
         "A first sentence, and some more.\nA second one, which is longer than the first.")
+
+
+def test_linked_references_inside_an_article_stay():
+    page = ("<body><ul><li><a href='/'>Home</a></ul><article><p>A sentence, and some more of it.</p><ul><li><a href='x'>First source</a>"
+            "<li><a href='y'>Second source</a></ul></article></body>")
+    assert html_text.main_text(page) == "A sentence, and some more of it.\nFirst source\nSecond source"
