@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devpulse.llm import packing, quality, source_mixing, text_dedup
-from devpulse.llm.tables import read_table
+from devpulse.llm.tables import materialize, read_table
 from devpulse.llm.token_records import new_folder
 from devpulse.llm.tokens import default_tokenizer, tokenizer_text
 
@@ -23,16 +23,32 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.score_documents(docs, weights, "_score").where("_score >= 0.5").drop("_score")
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, unique for each row: ``doc_id``, or the row's place in its order if ids are repeated or NULL."""
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    place = F.monotonically_increasing_id()
+    ordered = docs.withColumn("_row", place).orderBy(F.col("doc_id").asc_nulls_last(), "_row")
+    return materialize(ordered.withColumn("_row", place))
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose five-word shingles are at least 80% alike."""
-    kept = text_dedup.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each group whose five-word shingles are at least 80% alike.
+
+    Rows that share a ``doc_id`` or have none count as documents of their own.
+    """
+    keyed = with_row_key(docs)
+    found = text_dedup.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    kept = found.where("kept").select(F.col("doc_id").alias("_row"))
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them."""
-    copies = source_mixing.mix_sources(docs).where("copies > 0").select("doc_id", F.expr("sequence(1, copies)").alias("_copies"))
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode("_copies")).select(*docs.columns)
+    """Documents as often as the mix takes them; rows that share a ``doc_id`` or have none are taken one by one."""
+    keyed = with_row_key(docs)
+    mixed = source_mixing.mix_sources(keyed.select(F.col("_row").alias("doc_id"), "text", "source"))
+    copies = mixed.where("copies > 0").select(F.col("doc_id").alias("_row"), F.expr("sequence(1, copies)").alias("_copies"))
+    return keyed.join(copies, "_row").withColumn("_copy", F.explode("_copies")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

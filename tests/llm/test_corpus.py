@@ -12,6 +12,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from devpulse.llm import (chat_format, html_text, packing, quality, sharding, source_mixing, text_dedup, token_records,
                           vector_dedup, vector_search)
 from devpulse.llm.tokens import WordEncoder, default_tokenizer, tokenizer_text
@@ -288,3 +289,13 @@ def test_linked_references_inside_an_article_stay():
     page = ("<body><ul><li><a href='/'>Home</a></ul><article><p>A sentence, and some more of it.</p><ul><li><a href='x'>First source</a>"
             "<li><a href='y'>Second source</a></ul></article></body>")
     assert html_text.main_text(page) == "A sentence, and some more of it.\nFirst source\nSecond source"
+
+
+def test_pipeline_stages_take_rows_with_repeated_or_missing_ids_one_by_one(spark):
+    ids = [None] * 10 + [7] * 10 + list(range(100, 120))
+    rows = [(i, " ".join(f"w{n}x{k}" for k in range(10)), "a") for n, i in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs.unionByName(docs), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(rows, key=str)
+    mixed = [tuple(r) for r in corpus_pipeline.mix(spark, docs, "").collect()]
+    assert len(mixed) == 60 and {mixed.count(r) for r in rows} == {1, 2}
