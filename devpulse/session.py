@@ -41,6 +41,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder rather than one file; a missing path is an error."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory()
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = where.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(where)
+    return [entry.getPath().getName() for entry in found]
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Where curated tables live: the session's warehouse folder (shared storage on a cluster)."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

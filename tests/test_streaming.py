@@ -1,13 +1,16 @@
 """The daily-metrics stream across several micro-batches and a restart, and the incremental merge."""
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
 
 from devpulse import schemas
+from devpulse.operators import monitoring
 from devpulse.operators.incremental import IncrementalTables
-from devpulse.plans import inputs
+from devpulse.plans import inputs, stream_jobs
 from devpulse.streaming import daily as daily_stream
+from devpulse.streaming import runs
 
 
 def _rows(df):
@@ -51,21 +54,57 @@ def test_incremental_merge_equals_rebuild_and_is_idempotent(spark, sf001, scratc
     assert _rows(tables.weekly()) == _rows(gold.team_weekly_summary(inputs.daily(spark, sf001)))
 
 
-def test_rows_dropped_as_too_late_are_recovered_by_a_rebuild(spark, sf001, scratch):
+def _deliver(raw, src, period):
+    raw.where(F.col("period") == period).coalesce(1).write.mode("overwrite").parquet(f"{src}/shard={period}")
+
+
+def test_rows_dropped_as_too_late_are_reported_and_restored(spark, sf001, scratch):
     from devpulse.operators import gold, ingest
     raw = inputs.archive(spark, sf001, None)
     src = os.path.join(scratch, "late_src")
     periods = [r[0] for r in raw.select("period").distinct().orderBy("period").collect()]
     repos = inputs.active_repos(spark, sf001)
     ck, sink = os.path.join(scratch, "late_ck"), os.path.join(scratch, "late_sink")
-    query = None
+    query, dropped = None, 0
     for p in periods:
-        raw.where(F.col("period") == p).coalesce(1).write.mode("overwrite").parquet(f"{src}/shard={p}")
+        _deliver(raw, src, p)
         query = daily_stream.run_daily_stream(spark, src, repos, ck, sink, lateness="1 hour", periods=None)
         query.awaitTermination()
-    everything = spark.read.schema(schemas.ARCHIVE).parquet(src)
-    batch = gold.developer_daily_metrics(ingest.scoped_events(everything, repos)).select(*schemas.DAILY.fieldNames())
-    live = daily_stream.read_live_table(spark, sink)
-    assert _rows(live) != _rows(batch)
-    daily_stream.recover_late_rows(batch, sink, daily_stream.watermark_date(query))
+        dropped += daily_stream.dropped_rows(query)
+    scoped = ingest.scoped_events(spark.read.schema(schemas.ARCHIVE).parquet(src), repos)
+    batch = gold.developer_daily_metrics(scoped).select(*schemas.DAILY.fieldNames())
+    assert dropped > 0
+    assert _rows(daily_stream.read_live_table(spark, sink)) != _rows(batch)
+    daily_stream.restore_late_rows(scoped, sink, daily_stream.watermark_date(query))
     assert _rows(daily_stream.read_live_table(spark, sink)) == _rows(batch)
+
+
+def test_jobs_restore_late_rows_of_an_archive_that_is_a_folder(spark, sf001, scratch):
+    raw = inputs.archive(spark, sf001, None)
+    data = os.path.join(scratch, "folder_archive")
+    inputs.tracked(spark, sf001).write.parquet(f"{data}/tracked_repos.parquet")
+    for p in ("2026-01", "2025-12", "2025-11"):
+        _deliver(raw, f"{data}/gh_events.parquet", p)
+        live = stream_jobs.stream_daily_metrics(spark, data)
+        gauges = stream_jobs.stream_health_metrics(spark, data)
+        assert _rows(live) == _rows(inputs.daily(spark, data).select(*schemas.DAILY.fieldNames()))
+        assert _rows(gauges) == _rows(monitoring.health_row(inputs.weekly(spark, data), inputs.daily(spark, data)))
+
+
+def test_many_batches_are_read_from_few_runs(spark, scratch):
+    sink = os.path.join(scratch, "runs_sink")
+    rows = [[(datetime.date(2026, 1, 1 + key), "o/r", "dev", *[count] * len(daily_stream.COUNTS), 1 << (count % 24))
+             for key in range(3) if count % (key + 1) == 0] for count in range(2 * runs.FAN_IN + 3)]
+    for batch_id, batch in enumerate(rows):
+        frame = spark.createDataFrame(batch, daily_stream.LIVE_SCHEMA)
+        runs.add_run(frame, sink, batch_id, daily_stream.merge_rows)
+        runs.add_run(frame, sink, batch_id, daily_stream.merge_rows)  # a repeat after a failure changes nothing
+    paths, batches = runs.covering_runs(spark, sink)
+    assert (len(paths), batches) == (2 + 3, len(rows))
+    state = {r.event_date.day - 1: (r.commits, r.hour_mask) for r in daily_stream.read_live_state(spark, sink).collect()}
+    seen = {key: [count for count in range(len(rows)) if count % (key + 1) == 0] for key in range(3)}
+    assert state == {key: (max(counts), sum({1 << (c % 24) for c in counts})) for key, counts in seen.items()}
+
+
+def test_live_table_without_any_batch_is_empty(spark, scratch):
+    assert daily_stream.read_live_table(spark, os.path.join(scratch, "no_sink")).count() == 0
