@@ -9,6 +9,7 @@ each record's file and offset, so that readers can fetch records in any order.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 import zlib
@@ -131,6 +132,7 @@ def read_token_records(index: DataFrame, folder: str, width: int = 2) -> DataFra
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """A path for new files in the session's shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    return f"{root if '://' in root or root.startswith('file:') else 'file://' + root}/{name}-{uuid.uuid4().hex}"
+    """The full address of a new folder in the session's shared checkpoint folder."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}")
+    full = where.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(where).toString()
+    return re.sub("^file:/+", "file:///", full)
