@@ -22,6 +22,8 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from .tables import bucket_of, materialize, ship_package
 from .tokens import END_ID, word_encoder
 
+# No column of a caller's table has this name.
+_GIVEN = "_given_up_for_another_turn"
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -125,46 +127,52 @@ def lower_bound(lengths: np.ndarray, capacity: int, steps: int = 12) -> int:
     return math.ceil(best - 1e-6)
 
 
-def _packer(names: list[str], max_tokens: int, turn: int, final: bool):
+def _packer(names: list[str], max_tokens: int, turn: int, last: bool, alone: bool):
+    """Packs one partition and marks the pieces it gives up for another turn."""
     def pack(key, table):
         table = table.select(names).sort_by([("doc_id", "ascending"), ("piece", "ascending")])
         lengths = table.column("length").to_numpy().astype(np.int64)
         bins, offsets = best_fit_decreasing(lengths, max_tokens)
         filled = np.bincount(bins, lengths).astype(np.int64)
-        given = np.zeros(len(filled), bool)
-        if not final:
-            certified = len(filled) <= lower_bound(lengths, max_tokens)
-            given = filled < max_tokens
-            if certified:
-                given &= np.arange(len(filled)) == filled.argmin()
+        certified = len(filled) <= lower_bound(lengths, max_tokens)
+        given = (filled < max_tokens) & (not last)
+        if certified:
+            given &= (np.arange(len(filled)) == filled.argmin()) & (not alone)
         ids = (turn << 60) + (key[0].as_py() << 32) + bins
-        return table.append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offsets)).append_column(
-            "_given", pa.array(given[bins]))
+        added = {"sequence_id": ids, "offset": offsets, "certified": np.full(len(bins), certified), _GIVEN: given[bins]}
+        for name, values in added.items():
+            table = table.append_column(name, pa.array(values))
+        return table
 
     return pack
 
 
 def pack_sequences(pieces: DataFrame, max_tokens: int = 1024, per_partition: int = 200_000, rounds: int = 4) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and a ``length`` of 1 to ``max_tokens``.
+    """Add ``sequence_id``, ``offset`` and ``certified`` to rows with ``doc_id``, ``piece`` and a ``length`` of 1 to ``max_tokens``.
 
-    Offsets in a sequence run without gaps from 0. Repeated rows are packed
-    each on their own; other columns stay, those with the new names are replaced.
+    Offsets in a sequence run without gaps from 0. ``certified`` tells that the
+    lower bound proves the sequence's partition to need no fewer sequences.
+    Repeated rows are packed each on their own; other columns stay, those with
+    the new names are replaced.
     """
-    pieces = pieces.drop("sequence_id", "offset")
+    pieces = pieces.drop("sequence_id", "offset", "certified")
     ship_package(pieces.sparkSession)
     names, done = pieces.columns, []
-    added = [StructField("sequence_id", LongType()), StructField("offset", LongType()), StructField("_given", BooleanType())]
+    added = [StructField("sequence_id", LongType()), StructField("offset", LongType()),
+             StructField("certified", BooleanType()), StructField(_GIVEN, BooleanType())]
     waiting = materialize(pieces)
     for turn in range(rounds):
-        parts = math.ceil(waiting.count() / per_partition)
-        final = parts <= 1 or turn == rounds - 1
-        dealt = waiting.withColumn("_part", bucket_of(parts, "doc_id", "piece", F.lit(turn)))
-        packed = materialize(dealt.groupBy("_part").applyInArrow(
-            _packer(names, max_tokens, turn, final), StructType(pieces.schema.fields + added)))
-        done.append(packed.where("not _given").drop("_given"))
-        if final:
-            return reduce(DataFrame.unionByName, done)
-        waiting = packed.where("_given").select(names)
+        parts = max(1, math.ceil(waiting.count() / per_partition))
+        # What one partition alone gives up is repacked once more; there is nobody else to exchange pieces with.
+        last = turn == rounds - 1 or (parts == 1 and turn > 0)
+        dealt = waiting.groupBy(bucket_of(parts, "doc_id", "piece", F.lit(turn)).alias("_dealt_to"))
+        packed = materialize(dealt.applyInArrow(_packer(names, max_tokens, turn, last, parts == 1),
+                                                StructType(pieces.schema.fields + added)))
+        done.append(packed.where(~F.col(_GIVEN)).drop(_GIVEN))
+        waiting = packed.where(_GIVEN).select(names)
+        if last or waiting.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, done)
 
 
 def assemble(packed: DataFrame) -> DataFrame:

@@ -28,14 +28,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def word_hashes(codes: np.ndarray, blank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start of every maximal run of ``codes`` (numbers from 0) that are not ``blank``."""
-    solid = np.concatenate([[False], ~blank, [False]])
-    edges = np.flatnonzero(solid[1:] != solid[:-1])
-    starts, stops = edges[::2], edges[1::2]
+def slice_hashes(codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hash of each slice of ``codes`` (numbers from 0)."""
     values = codes.astype(np.uint64)
     values += np.uint64(0x51)
     values *= np.uint64(0xC2B2AE3D27D4EB4F)
     values *= _powers_of(_BASE, len(codes))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
-    return mix((sums[stops] - sums[starts]) * _powers_of(_INVERSE, len(codes) + 1)[starts]), starts
+    return mix((sums[stops] - sums[starts]) * _powers_of(_INVERSE, len(codes) + 1)[starts])
+
+
+def word_hashes(codes: np.ndarray, blank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and start of every maximal run of ``codes`` (numbers from 0) that are not ``blank``."""
+    solid = np.concatenate([[False], ~blank, [False]])
+    edges = np.flatnonzero(solid[1:] != solid[:-1])
+    starts, stops = edges[::2], edges[1::2]
+    return slice_hashes(codes, starts, stops), starts

@@ -54,8 +54,8 @@ def test_word_by_word_ids_equal_whole_text_ids(name, texts):
     rng = random.Random(6)
     parts = ["a", "B", "é", "ª", "µ", "ß", "İ", "ς", "中", "e\u0301", "don't", "x.", "y!?", "z's", " ", "  ", "\t", "\n", ".", "1", "_", "×"]
     odd = [t or "" for t in texts] + ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(3000)]
-    for most_words in (900_000, 10):  # with room for all words, and forgetting them between calls
-        encoder = WordEncoder(tokenizer_text(default_tokenizer(name)), most_words=most_words)
+    for most_pieces in (900_000, 10):  # with room for all words, and forgetting them between calls
+        encoder = WordEncoder(tokenizer_text(default_tokenizer(name)), most_pieces=most_pieces)
         found = encoder.encode(odd[:1000]) + encoder.encode(odd[1000:])
         for text, ids in zip(odd, found):
             assert np.array_equal(np.frombuffer(ids, "<u4"), _ids(name, text)[:-1])
@@ -111,6 +111,14 @@ def test_packing_is_gapless_and_keeps_ids(docs, texts):
     assert packing.pack_sequences(pieces.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("lengths, certified", [([6, 4, 5, 5, 10], True), ([5, 4, 4, 3, 2, 2], False)])
+def test_one_partition_is_certified_or_repacked(spark, lengths, certified):
+    rows = spark.createDataFrame([(k, 0, n, "kept") for k, n in enumerate(lengths)], "doc_id long, piece int, length long, _part string")
+    found = packing.pack_sequences(rows, 10).collect()
+    assert {r.certified for r in found} == {certified} and {r._part for r in found} == {"kept"}
+    assert sorted(r.length for r in found) == sorted(lengths)
+
+
 def test_best_fit_packing_equals_item_by_item_packing():
     rng = np.random.default_rng(1)
     for _ in range(60):
