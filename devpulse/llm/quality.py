@@ -117,7 +117,7 @@ def train_quality_model(labels: DataFrame, documents: DataFrame, most: int = 600
             yield pa.RecordBatch.from_arrays([pa.array([fit(texts, labels).tobytes()], pa.binary())], ["weights"])
 
     chosen = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    sample = documents.join(F.broadcast(chosen), "doc_id").select("text", "quality").repartition(1).sortWithinPartitions("text", "quality")
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "quality").repartition(1).sortWithinPartitions("text", "quality")
     found = sample.mapInArrow(run, "weights binary").collect()
     return np.frombuffer(found[0].weights, np.float32) if found else np.zeros(BUCKETS + 1, np.float32)
 
@@ -125,7 +125,8 @@ def train_quality_model(labels: DataFrame, documents: DataFrame, most: int = 600
 def score_documents(documents: DataFrame, weights: np.ndarray, name: str = "score") -> DataFrame:
     """Add the column ``name``, from 0 to 1, to documents with a ``text``; it replaces one of that name.
 
-    A NULL text counts as empty; other columns stay as they are.
+    A NULL text counts as empty; other columns stay as they are. Rows are
+    scored one by one, so repeated rows stay.
     """
     ship_package(documents.sparkSession)
     sent = documents.sparkSession.sparkContext.broadcast(weights)

@@ -22,6 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.joins import bounded_broadcast
 from .tables import WORD, bucket_of, materialize
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -91,7 +92,7 @@ def mix_sources(documents: DataFrame, share: float = 1.5, most: float = 2.0, wei
     ratio = F.least(F.lit(most), F.coalesce(F.try_divide("target", F.col("source_size").cast("double")), F.lit(0.0)))
     targets = materialize(source_targets(totals, share, most, weights).withColumn("ratio", ratio))
     ratios = targets.select(F.col("source").alias("_source"), "ratio")
-    wanted = sized.join(F.broadcast(ratios), F.col("source").eqNullSafe(F.col("_source")))
+    wanted = sized.join(bounded_broadcast(ratios), F.col("source").eqNullSafe(F.col("_source")))
     n = sized.count()
     base = F.floor(F.col("ratio") + 1e-9)
     part = F.greatest(F.lit(0.0), F.col("ratio") - base)
@@ -101,7 +102,7 @@ def mix_sources(documents: DataFrame, share: float = 1.5, most: float = 2.0, wei
     picked = rounded.unionByName(empty)
     known = targets.select(F.col("source").alias("_source"), "source_size", "target", base.alias("base"))
     copies = (F.col("base") + F.col("up").cast("long")).cast("long")
-    return (picked.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("_source")))
+    return (picked.join(bounded_broadcast(known), F.col("source").eqNullSafe(F.col("_source")))
             .select("doc_id", F.col("size").cast("long").alias("size"), "source_size", "target", copies.alias("copies"))
             .withColumn("taken", F.col("size") * F.col("copies")))
 

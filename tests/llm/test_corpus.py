@@ -93,6 +93,16 @@ def test_mix_meets_targets(spark, docs):
     assert source_mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_targets_computed_by_hand(spark):
+    rows = [(k, " ".join(["word"] * 10), "a" if k < 10 else "b" if k < 16 else None) for k in range(20)]
+    found = source_mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    # 300 of 200 words by the weights 3, 1, 2: 150, 50 and 100. The last stops at twice its 40 words; 20 are left for the others.
+    sizes = {100: 165.0, 60: 55.0, 40: 80.0}
+    assert {r.source_size: r.target for r in found} == sizes
+    for size, target in sizes.items():
+        assert abs(sum(r.taken for r in found if r.source_size == size) - target) < 10
+
+
 def test_packing_is_gapless_and_keeps_ids(docs, texts):
     pieces = packing.token_pieces(docs, tokenizer_text(default_tokenizer("byte_bpe_50k.json")), 64, with_ids=True)
     packed = packing.pack_sequences(pieces, 64, per_partition=200)
@@ -307,3 +317,19 @@ def test_pipeline_stages_take_rows_with_repeated_or_missing_ids_one_by_one(spark
     assert sorted(map(tuple, kept), key=str) == sorted(rows, key=str)
     mixed = [tuple(r) for r in corpus_pipeline.mix(spark, docs, "").collect()]
     assert len(mixed) == 60 and {mixed.count(r) for r in rows} == {1, 2}
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark):
+    names = ["quality", "_row", "row_key", "_score", "score", "_copy", "_copies", "copies", "component_id", "length", "_part"]
+    rows = [(k, f"text {k} of some words", "en", "ab"[k % 2], 9, *range(len(names))) for k in range(30)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} int" for n in names)
+    docs = spark.createDataFrame(rows, schema)
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/clashing"
+    spark.createDataFrame([(k, k % 2) for k in range(30)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns
+        assert {tuple(r)[5:] for r in kept.collect()} <= {tuple(range(len(names)))}
+        assert stage(spark, docs.limit(0), folder).count() == 0
+    assert corpus_pipeline.pack(spark, docs, folder).count() == 30
+    assert corpus_pipeline.pack(spark, docs.limit(0), folder).count() == 0
