@@ -17,19 +17,28 @@ from devpulse.llm.token_records import new_folder
 from devpulse.llm.tokens import default_tokenizer, tokenizer_text
 
 
+def new_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has such a column already."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the labelled ones, calls good."""
     weights = quality.train_quality_model(read_table(spark, sf_dir, "labels", "doc_id", "quality"), docs)
-    return quality.score_documents(docs, weights, "_score").where("_score >= 0.5").drop("_score")
+    score = new_name(docs, "score")
+    return quality.score_documents(docs, weights, score).where(F.col(score) >= 0.5).drop(score)
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add ``_row``, unique for each row: ``doc_id``, or the row's place in its order if ids are repeated or NULL."""
+def with_row_key(docs: DataFrame, key: str) -> DataFrame:
+    """Add ``key``, unique for each row: ``doc_id``, or the row's place in its order if ids are repeated or NULL."""
     if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
-        return docs.withColumn("_row", F.col("doc_id"))
+        return docs.withColumn(key, F.col("doc_id"))
     place = F.monotonically_increasing_id()
-    ordered = docs.withColumn("_row", place).orderBy(F.col("doc_id").asc_nulls_last(), "_row")
-    return materialize(ordered.withColumn("_row", place))
+    ordered = docs.withColumn(key, place).orderBy(F.col("doc_id").asc_nulls_last(), key)
+    return materialize(ordered.withColumn(key, place))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,18 +46,20 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows that share a ``doc_id`` or have none count as documents of their own.
     """
-    keyed = with_row_key(docs)
-    found = text_dedup.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
-    kept = found.where("kept").select(F.col("doc_id").alias("_row"))
-    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
+    key = new_name(docs, "row_key")
+    keyed = with_row_key(docs, key)
+    found = text_dedup.near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"))
+    kept = found.where("kept").select(F.col("doc_id").alias(key))
+    return keyed.join(kept, key, "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them; rows that share a ``doc_id`` or have none are taken one by one."""
-    keyed = with_row_key(docs)
-    mixed = source_mixing.mix_sources(keyed.select(F.col("_row").alias("doc_id"), "text", "source"))
-    copies = mixed.where("copies > 0").select(F.col("doc_id").alias("_row"), F.expr("sequence(1, copies)").alias("_copies"))
-    return keyed.join(copies, "_row").withColumn("_copy", F.explode("_copies")).select(*docs.columns)
+    key, copies = new_name(docs, "row_key"), new_name(docs, "copies")
+    keyed = with_row_key(docs, key)
+    mixed = source_mixing.mix_sources(keyed.select(F.col(key).alias("doc_id"), "text", "source"))
+    taken = mixed.where("copies > 0").select(F.col("doc_id").alias(key), F.expr("sequence(1, copies)").alias(copies))
+    return keyed.join(taken, key).select(*docs.columns, F.explode(copies).alias(copies)).drop(copies)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
