@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..operators import evaluation, explain, features as feat, forecast
 from ..session import checkpoint_root, warehouse_root
-from ..sources.models import save_pipeline
+from ..sources.models import fingerprint, save_pipeline, saved_fingerprint
 from ..sources.tables import replace_table
 from . import feature_jobs, inputs
 from .parallel import run_all
@@ -33,6 +33,15 @@ def mean_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.mean_baseline(split)
 
 
+def _features(name: str) -> tuple[str, ...]:
+    return forecast.TABULAR_FEATURES + (("developer_code",) if name == "gbt_xgb" else ())
+
+
+def _fingerprint(rows: DataFrame, name: str) -> str:
+    """What a saved model was trained on: its preset, and the features and targets of the training rows."""
+    return fingerprint(rows.where(~F.col("is_test")), [*_features(name), "commits"], preset=name)
+
+
 def _predict(spark, data_dir, names, root=None, rows=None, parallelism: int = 4):
     """Fit the named presets (concurrently) on one split; returns (stacked predictions, fitted models)."""
     checkpoint_root(spark)
@@ -41,9 +50,9 @@ def _predict(spark, data_dir, names, root=None, rows=None, parallelism: int = 4)
 
     def task(name):
         def fit():
-            feats = forecast.TABULAR_FEATURES + (("developer_code",) if name == "gbt_xgb" else ())
+            feats = _features(name)
             model, pred = forecast.fit_and_predict(rows, name, feats)
-            save_pipeline(model, f"{_models_dir(spark, root)}/{name}", feats, spark)
+            save_pipeline(model, f"{_models_dir(spark, root)}/{name}", feats, spark, {"fingerprint": _fingerprint(rows, name)})
             return model, inputs.materialize(pred)
         return fit
 
@@ -184,9 +193,14 @@ def multi_week_forecast(spark: SparkSession, data_dir: str, horizon: int = 3, ro
 
 def explain_predictions(spark: SparkSession, data_dir: str, root: str | None = None,
                         daily: DataFrame | None = None) -> DataFrame:
-    """Exact Shapley attributions of the gbt preset's log-space output for every feature row."""
+    """Exact Shapley attributions of the gbt preset's log-space output for every feature row.
+
+    The model that a forecasting job saved is explained if it was trained on
+    the same rows; otherwise the preset is fitted, and saved, first.
+    """
     rows = model_rows(spark, data_dir, daily=daily)
-    _, fitted = _predict(spark, data_dir, ("gbt",), root, rows)
-    ensemble = explain.read_ensemble(spark, f"{_models_dir(spark, root)}/gbt/model")
-    leaves, base = explain.leaf_tables(ensemble)
+    path = f"{_models_dir(spark, root)}/gbt"
+    if saved_fingerprint(spark, path) != _fingerprint(rows, "gbt"):
+        _predict(spark, data_dir, ("gbt",), root, rows)
+    leaves, base = explain.leaf_tables(explain.read_ensemble(spark, f"{path}/model"))
     return explain.explain_rows(rows, forecast.TABULAR_FEATURES, leaves, base)

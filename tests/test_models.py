@@ -9,7 +9,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from devpulse import schemas
-from devpulse.operators import anomaly, clustering, explain, forecast, isolation
+from devpulse.operators import anomaly, boosting, clustering, explain, forecast, isolation
 from devpulse.plans import cluster_jobs, forecast_jobs, inputs, refresh_jobs
 
 
@@ -207,22 +207,46 @@ def test_projection_and_reconstruction_match_numpy(spark, sf001, scratch):
     assert weeks.is_anomaly.sum() <= math.ceil(0.10 * len(weeks))
 
 
-def test_boosting_stops_at_the_best_validated_round(spark):
-    assert forecast.best_round([5.0, 4.0, 4.5, 4.2, 3.0], 2) == 1
-    assert forecast.best_round([5.0, 4.0, 4.5, 3.0, 3.5], 3) == 3
+def test_boosting_starts_from_the_mean_and_stops_when_validation_gains_nothing(spark, scratch):
     rng = np.random.default_rng(3)
     x = rng.uniform(-1, 1, (600, 5))
-    y = np.sign(x).sum(axis=1) + rng.normal(0, 0.5, 600)  # no tree of depth 2 can tell five signs
+    y = 10 + np.sign(x).sum(axis=1) + rng.normal(0, 0.5, 600)  # no tree of depth 2 can tell five signs
     rows = [(*map(float, a), float(b), k % 3 == 0) for k, (a, b) in enumerate(zip(x, y))]
     names = list("abcde")
     data = spark.createDataFrame(rows, ", ".join(f"{n} double" for n in names) + ", label double, held boolean")
     data = forecast.assemble(data.coalesce(1), names).cache()
     train, valid = data.where("not held"), data.where("held")
-    booster = GBTRegressor(maxIter=40, maxDepth=2, stepSize=0.5, subsamplingRate=0.8, seed=1, labelCol="label")
-    model = forecast.fit_with_patience(booster, train, valid, patience=5)
+    model = boosting.boost(train, valid, rounds=30, rate=0.5, depth=2, column_share=0.4, patience=4, seed=1)
     errors = model.evaluateEachIteration(valid, "squared")
-    assert 1 < model.getNumTrees <= 40
     assert errors[-1] == min(errors) < errors[0] / 2
+    model.write().overwrite().save(f"{scratch}/boosted")
+    trees = explain.read_ensemble(spark, f"{scratch}/boosted")
+    assert [w for w, _ in trees] == [1.0] + [0.5] * (len(trees) - 1)
+    assert len(trees[0][1]) == 1 and math.isclose(trees[0][1][0]["pred"], y[np.arange(600) % 3 > 0].mean())
+    used = [{n["feat"] for n in nodes.values() if n["left"] >= 0} for _, nodes in trees[1:]]
+    assert max(map(len, used)) <= 2 and len(set().union(*used)) == 5
+    assert boosting.boost(train, valid.limit(0), rounds=2, depth=1).getNumTrees == 3
+
+
+def test_explanations_load_a_model_of_the_same_rows_only(spark, scratch, monkeypatch):
+    days = [(dt.date(2026, 1, 1) + dt.timedelta(days=d), "a/b", f"dev{i}", *[(3 * d + i * c) % 7 for c in range(len(schemas.DAILY_COUNTS))])
+            for d in range(16) for i in range(4)]
+    daily, root, fits = spark.createDataFrame(days, schemas.DAILY), f"{scratch}/explained", []
+
+    def small_fit(rows, name, features):
+        fits.append(name)
+        data = forecast.assemble(rows, features)
+        return GBTRegressor(maxIter=2, maxDepth=2, labelCol="label").fit(data.where("not is_test")), rows.select("developer")
+
+    monkeypatch.setattr(forecast_jobs.forecast, "fit_and_predict", small_fit)
+    first = forecast_jobs.explain_predictions(spark, "", root, daily).toPandas()
+    again = forecast_jobs.explain_predictions(spark, "", root, daily.repartition(3)).toPandas()
+    keys = ["developer", "event_date", "feature"]
+    assert fits == ["gbt"] and len(first) > 0
+    assert first.sort_values(keys).attribution.tolist() == again.sort_values(keys).attribution.tolist()
+    changed = spark.createDataFrame([(*days[30][:3], days[30][3] + 1, *days[30][4:]), *days[:30], *days[31:]], schemas.DAILY)
+    forecast_jobs.explain_predictions(spark, "", root, changed)
+    assert fits == ["gbt", "gbt"]
 
 
 def test_a_failed_job_is_reported_and_later_jobs_run(spark):
