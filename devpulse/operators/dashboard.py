@@ -105,25 +105,33 @@ def pr_cycle_phases(scoped: DataFrame) -> DataFrame:
         F.avg(to_approval).alias("avg_hours_to_first_approval"), F.avg(to_merge).alias("avg_hours_to_merge"))
 
 
-def flow_sessions(scoped: DataFrame, gap_minutes: int = 30, min_deep_minutes: int = 60) -> DataFrame:
-    """Per developer and day: sessions split at gaps over ``gap``, deep-work hours and share, repo switches."""
-    day = Window.partitionBy("actor_login", "event_date").orderBy("created_at", "repo_name")
-    ev = scoped.select("actor_login", "event_date", "created_at", "repo_name")
-    prev_t = F.lag("created_at").over(day)
-    prev_r = F.lag("repo_name").over(day)
-    gap_s = F.unix_micros("created_at") - F.unix_micros(prev_t)
-    marked = ev.withColumns({
-        "_new": F.when(prev_t.isNull() | (gap_s > F.lit(gap_minutes * 60_000_000)), 1).otherwise(0),
-        "_switch": F.when(prev_r.isNotNull() & (prev_r != F.col("repo_name")), 1).otherwise(0)})
-    sessions = marked.withColumn("_sid", F.sum("_new").over(day.rowsBetween(Window.unboundedPreceding, 0)))
-    per_session = sessions.groupBy("actor_login", "event_date", "_sid").agg(
-        ((F.unix_micros(F.max("created_at")) - F.unix_micros(F.min("created_at"))) / F.lit(3_600_000_000.0)).alias("len_h"),
-        F.sum("_switch").alias("sw"))
-    deep = F.col("len_h") >= F.lit(min_deep_minutes / 60.0)
-    out = per_session.groupBy("actor_login", "event_date").agg(
-        F.count(F.lit(1)).alias("sessions"), F.sum(F.when(deep, F.col("len_h")).otherwise(0.0)).alias("deep_hours"),
-        F.sum("len_h").alias("_total"), F.sum("sw").alias("repo_switches"))
-    return out.select(F.col("actor_login").alias("developer"), "event_date", F.col("sessions").cast("long"),
-                      "deep_hours", F.when(F.col("_total") == 0, F.lit(None).cast("double"))
-                      .otherwise(F.col("deep_hours") / F.col("_total")).alias("deep_share"),
-                      F.col("repo_switches").cast("long"))
+def flow_sessions(scoped: DataFrame, gap_minutes: int = 30, min_deep_minutes: int = 60,
+                  block_minutes: int = 5) -> DataFrame:
+    """Per developer and day: sessions split at gaps over ``gap``, deep-work hours and share, repo switches.
+
+    A day is cut into blocks no longer than the gap, so no session ends inside
+    one. A block is summed up by its first and last event and the switches
+    between them; only these sums, a few hundred a day at most, are put in order
+    to find the sessions. A bot's busy day is spread over many tasks this way.
+    """
+    span = max(1, 60_000_000 * min(block_minutes, gap_minutes))
+    ev = scoped.select(F.col("actor_login").alias("developer"), "event_date", "created_at", "repo_name",
+                       F.floor(F.unix_micros("created_at") / F.lit(span)).alias("_block"))
+    event = F.struct("created_at", "repo_name")
+    before = F.lag("repo_name").over(Window.partitionBy("developer", "event_date", "_block").orderBy("created_at", "repo_name"))
+    blocks = ev.withColumn("_switch", (before != F.col("repo_name")).cast("int")).groupBy("developer", "event_date", "_block").agg(
+        F.min(event).alias("_first"), F.max(event).alias("_last"), F.coalesce(F.sum("_switch"), F.lit(0)).alias("_inside"))
+    day = Window.partitionBy("developer", "event_date").orderBy("_block")
+    last = F.lag("_last").over(day)
+    pause = F.unix_micros("_first.created_at") - F.unix_micros(last["created_at"])
+    joined = blocks.withColumns({
+        "_new": F.when(pause <= F.lit(gap_minutes * 60_000_000), 0).otherwise(1),
+        "_switches": F.col("_inside") + F.when(last["repo_name"] != F.col("_first.repo_name"), 1).otherwise(0)})
+    per_session = joined.withColumn("_session", F.sum("_new").over(day)).groupBy("developer", "event_date", "_session").agg(
+        hours_between(F.min("_first.created_at"), F.max("_last.created_at")).alias("_hours"), F.sum("_switches").alias("_switches"))
+    deep = F.col("_hours") >= F.lit(min_deep_minutes / 60.0)
+    return per_session.groupBy("developer", "event_date").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum(F.when(deep, F.col("_hours")).otherwise(0.0)).alias("deep_hours"),
+        F.sum("_hours").alias("_total"), F.sum("_switches").alias("repo_switches")).select(
+        "developer", "event_date", "sessions", "deep_hours",
+        F.when(F.col("_total") != 0, F.col("deep_hours") / F.col("_total")).alias("deep_share"), "repo_switches")

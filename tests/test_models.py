@@ -263,6 +263,27 @@ def test_every_tree_samples_the_whole_table(spark):
     assert [r["size"] for r in nodes.where("node = 0").collect()] == [256] * 5
 
 
+def test_tree_samples_are_even_and_independent(spark):
+    rows = spark.range(3000).select("id", F.col("id").cast("double").alias("x"))
+    drawn = [isolation.sample_rows(rows.repartition(parts), ["x"], ["id"], 100, 1, 30, 3000).select("tree", "id").toPandas()
+             for parts in (1, 7)]
+    assert sorted(map(tuple, drawn[0].to_numpy())) == sorted(map(tuple, drawn[1].to_numpy()))
+    sizes, uses = drawn[0].groupby("tree").size(), drawn[0].groupby("id").size().reindex(range(3000), fill_value=0)
+    assert len(sizes) == 100 and set(sizes) == {30}
+    assert abs(uses[:1500].sum() - 1500) < 150 and 0.8 < uses.var() < 1.2  # each row is in one tree on average
+    seen = {t: set(g.id) for t, g in drawn[0].groupby("tree")}
+    assert np.mean([len(seen[a] & seen[b]) for a in range(40) for b in range(a)]) < 0.5
+
+
+def test_capped_silhouette_is_near_the_exact_one(spark):
+    rng = np.random.default_rng(2)
+    rows = [(str(k), k % 3, *map(float, rng.normal(4 * (k % 3), 1, 2))) for k in range(3000)]
+    points = spark.createDataFrame(rows, "developer string, c int, x double, y double")
+    exact = clustering.silhouette(points, ["x", "y"], "c").first()
+    near = clustering.silhouette(points, ["x", "y"], "c", cap=600).first()
+    assert exact.clusters == near.clusters == 3 and abs(exact.silhouette - near.silhouette) < 1 / math.sqrt(600)
+
+
 def test_planted_developer_groups_are_recovered(spark, scratch):
     # Made-up daily rows: three groups far apart in every count, with no two developers alike.
     rows = [(dt.date(2026, 1, 5), "a/b", f"g{g}d{i}", *[g * 100 + (7 * i + 3 * c) % 11 for c in range(len(schemas.DAILY_COUNTS))])

@@ -147,3 +147,29 @@ def test_health_metrics_without_model_tables(spark):
     rows = {r.gauge: r.value for r in monitoring.health_metrics(spark, gold.team_weekly_summary(daily), daily, arch,
                                                                  None, None, None, None).collect()}
     assert rows["alerts_total"] == -1 and rows["latest_week_commits"] == 2 and rows["hours_since_date"] == 48.0
+
+
+def test_sessions_of_a_busy_day_do_not_depend_on_its_blocks(spark):
+    import random
+
+    from devpulse.operators import dashboard
+    rng, start = random.Random(5), dt.datetime(2026, 1, 5)
+    steps = [0, 1, 60, 299, 301, 1799, 1800, 1801, 4000]  # seconds; half an hour is still one session
+    times = [start]
+    while times[-1] < start + dt.timedelta(hours=20):
+        times.append(times[-1] + dt.timedelta(seconds=rng.choice(steps)))
+    rows = sorted((t, rng.choice(["a/a", "a/b"])) for t in times)
+    scoped = spark.createDataFrame([("bot", t.date(), t, repo) for t, repo in rows],
+                                   "actor_login string, event_date date, created_at timestamp, repo_name string")
+    sessions = [[rows[0][0], rows[0][0]]]
+    for (before, _), (at, _) in zip(rows, rows[1:]):
+        if at - before > dt.timedelta(minutes=30):
+            sessions.append([at, at])
+        sessions[-1][1] = at
+    hours = [(b - a).total_seconds() / 3600 for a, b in sessions]
+    deep = sum(h for h in hours if h >= 1)
+    switches = sum(a[1] != b[1] for a, b in zip(rows, rows[1:]))
+    for minutes in (1, 5, 60):
+        row = dashboard.flow_sessions(scoped, block_minutes=minutes).first()
+        assert (row.sessions, row.repo_switches) == (len(sessions), switches)
+        assert abs(row.deep_hours - deep) < 1e-9 and abs(row.deep_share - deep / sum(hours)) < 1e-9
