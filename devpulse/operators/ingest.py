@@ -28,12 +28,17 @@ SCOPED_COLUMNS = ("created_at", "event_date", "event_type", "repo_name", "actor_
                   "action", "number", "pr_merged", "review_state")
 
 
-def flatten_events(raw: DataFrame, nested_review_numbers: bool = False) -> DataFrame:
+def flatten_events(raw: DataFrame, nested_review_numbers: bool = False,
+                   parsed_types: Sequence[str] | None = None) -> DataFrame:
     """Flatten repo and actor, derive the UTC date, and read the typed payload fields.
 
-    ``nested_review_numbers`` also looks for a review's number below its pull request.
+    ``nested_review_numbers`` also looks for a review's number below its pull
+    request. Parsing costs more than all the rest; with ``parsed_types``, other
+    types of events are spared it and have NULL in all payload fields.
     """
     doc = parse_payload("payload")
+    if parsed_types is not None:
+        doc = F.when(F.col("type").isin(*parsed_types), doc)
     number = whole_number_at(doc, "$.number")
     if nested_review_numbers:
         number = F.coalesce(number, F.when(F.col("type") == "PullRequestReviewEvent",
@@ -61,13 +66,14 @@ def filter_events(raw: DataFrame, repos: DataFrame, types: Sequence[str] = METRI
     return kept.join(names, kept["repo"]["name"] == names["_repo"], "left_semi")
 
 
-def scoped_events(raw: DataFrame, repos: DataFrame, nested_review_numbers: bool = False) -> DataFrame:
+def scoped_events(raw: DataFrame, repos: DataFrame, nested_review_numbers: bool = False,
+                  parsed_types: Sequence[str] | None = None) -> DataFrame:
     """Tracked-repo events the metrics use, flattened; repeated archive rows are kept.
 
     Every PushEvent and PullRequestReviewEvent is kept; PullRequestEvent and
     IssuesEvent rows only when their action is opened, closed or reopened.
     """
-    flat = flatten_events(filter_events(raw, repos), nested_review_numbers)
+    flat = flatten_events(filter_events(raw, repos), nested_review_numbers, parsed_types)
     keep = (F.col("event_type").isin(*ALWAYS_KEPT)
             | (F.col("event_type").isin(*ACTION_FILTERED) & F.col("action").isin(*KEPT_ACTIONS)))
     return flat.where(keep)

@@ -143,7 +143,8 @@ def next_day_forecast(spark: SparkSession, data_dir: str, root: str | None = Non
     windows = windows.select("developer", F.transform("_w", lambda s: s["v"]).alias("window")).withColumn(
         "features", forecast.flatten_window())
     pred = model.transform(windows).select("developer", to_commits(F.col("prediction")).alias("prediction"))
-    return reports.forecast_counts(pred).select("developer", "commits", "prs", "reviews")
+    forecasts = inputs.materialize(reports.forecast_counts(pred).select("developer", "commits", "prs", "reviews"))
+    return replace_table(forecasts, "next_day_forecasts", root=root, source=data_dir)
 
 
 def multi_week_forecast(spark: SparkSession, data_dir: str, horizon: int = 3, root: str | None = None,

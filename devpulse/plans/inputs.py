@@ -37,7 +37,10 @@ def scoped(spark: SparkSession, data_dir: str, periods=ingest.DEFAULT_PERIODS,
 
 
 def daily(spark: SparkSession, data_dir: str, periods=ingest.DEFAULT_PERIODS) -> DataFrame:
-    return gold.developer_daily_metrics(scoped(spark, data_dir, periods))
+    # Pushes and reviews are only counted, so their payloads stay unread.
+    events = ingest.scoped_events(archive(spark, data_dir, periods), active_repos(spark, data_dir),
+                                  parsed_types=ingest.ACTION_FILTERED)
+    return gold.developer_daily_metrics(events)
 
 
 def weekly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import chat, dashboard, features as feat, monitoring, pull_requests, reports
+from ..sources.tables import current_table
 from . import inputs
 
 
@@ -71,21 +72,29 @@ def flow_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.flow_sessions(inputs.scoped(spark, data_dir))
 
 
-def _table_or_none(spark: SparkSession, name: str):
-    try:
-        return spark.read.table(f"gold.{name}")
-    except Exception:
-        return None
+def model_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The result tables of the models that the monitoring shows.
+
+    A table that the ledger of runs doesn't list as made from this folder is
+    made now, so what a session did before makes no difference.
+    """
+    from . import anomaly_jobs, cluster_jobs, forecast_jobs, strategy_jobs
+    jobs = {"burnout_alerts": anomaly_jobs.burnout_alerts, "week_scores": cluster_jobs.weekly_reconstruction_anomalies,
+            "developer_clusters": cluster_jobs.cluster_developers,
+            "strategy_recommendations": strategy_jobs.sprint_strategy_report,
+            "next_day_forecasts": forecast_jobs.next_day_forecast}
+    return {name: found if (found := current_table(spark, name, data_dir)) is not None else job(spark, data_dir)
+            for name, job in jobs.items()}
 
 
 def health_metrics_job(spark: SparkSession, data_dir: str, as_of: str = "2026-02-01 00:00:00") -> DataFrame:
-    """All monitoring gauges from the archive plus whatever model tables have been written."""
+    """All monitoring gauges, from the archive and the models' result tables."""
     from ..operators.gold import team_weekly_summary
-    daily = inputs.materialize(inputs.daily(spark, data_dir))
+    daily, tables = inputs.materialize(inputs.daily(spark, data_dir)), model_tables(spark, data_dir)
     return monitoring.health_metrics(
-        spark, team_weekly_summary(daily), daily, archetypes(spark, data_dir),
-        _table_or_none(spark, "burnout_alerts"), _table_or_none(spark, "week_scores"),
-        _table_or_none(spark, "developer_clusters"), _table_or_none(spark, "strategy_recommendations"), as_of)
+        spark, team_weekly_summary(daily), daily, archetypes(spark, data_dir), tables["burnout_alerts"],
+        tables["week_scores"], tables["developer_clusters"], tables["strategy_recommendations"],
+        tables["next_day_forecasts"], as_of)
 
 
 def insights_digest_job(spark: SparkSession, data_dir: str) -> DataFrame:

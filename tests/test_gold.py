@@ -8,6 +8,7 @@ from devpulse import schemas
 from devpulse.operators import gold, ingest
 from devpulse.operators.reference_sql import compose
 from devpulse.plans import gold_jobs, inputs
+from devpulse.sources import tables
 
 from .oracle import assert_same, duck
 
@@ -113,3 +114,23 @@ def test_repeated_key_deep_in_payload_voids_every_field(spark):
     assert ingest.scoped_events(raw, _repos(spark)).where(F.col("event_type") == "PullRequestEvent").count() == 0
     profile = ingest.archive_profile(raw).first()
     assert profile.bad_payloads == 2
+
+
+def test_daily_counts_need_the_payloads_of_actions_only(spark, sf001):
+    repos = inputs.active_repos(spark, sf001)
+    raw = inputs.archive(spark, sf001)
+    events = ingest.scoped_events(raw, repos, parsed_types=ingest.ACTION_FILTERED)
+    counted = events.where(events.event_type.isin(*ingest.ALWAYS_KEPT))
+    assert counted.where("action is not null or number is not null or review_state is not null").isEmpty()
+    whole = gold.developer_daily_metrics(ingest.scoped_events(raw, repos))
+    assert sorted(map(tuple, inputs.daily(spark, sf001).collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_ledger_tells_what_a_table_was_made_from(spark, scratch):
+    root = f"{scratch}/ledger"
+    assert tables.current_table(spark, "noted", "a", "notes", root) is None
+    tables.replace_table(spark.range(2), "noted", "notes", root, source="a")
+    assert tables.current_table(spark, "noted", "a", "notes", root).count() == 2
+    tables.replace_table(spark.range(3), "noted", "notes", root, source="b")
+    assert tables.current_table(spark, "noted", "a", "notes", root) is None
+    assert tables.current_table(spark, "noted", "b", "notes", root).count() == 3
