@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from .tables import bucket_of, materialize, ship_package
-from .tokens import END_ID, word_encoder
+from .tokens import END_ID, in_small_batches, word_encoder
 
 # No column of a caller's table has this name.
 _GIVEN = "_given_up_for_another_turn"
@@ -48,7 +48,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, max_tokens: int = 1024, w
 
     def encode(batches):
         encoder = word_encoder(sent.value)
-        for batch in batches:
+        for batch in in_small_batches(batches):
             found = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
             rows, ids = [], []
             for doc_id, body in zip(batch.column(0).to_pylist(), found):

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .tables import checkpoint_root, ship_package
-from .tokens import END_ID, word_encoder
+from .tokens import END_ID, in_small_batches, word_encoder
 
 INDEX = "doc_id long, file string, offset long, n_tokens long"
 NO_ID = -(1 << 63)
@@ -76,7 +76,7 @@ def write_token_records(documents: DataFrame, folder: str, tokenizer: str, width
         task = TaskContext.get()
         name = f"tokens-{task.partitionId():06d}.rec"
         draft, encoder, offset, out = f"{root}/_{task.taskAttemptId()}-{name}", word_encoder(sent.value, width), 0, None
-        for batch in batches:
+        for batch in in_small_batches(batches):
             ids = batch.column(0).to_pylist()
             out = out or store.open_output_stream(draft)
             offsets, lengths = [], []

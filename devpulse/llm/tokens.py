@@ -22,8 +22,9 @@ import numpy as np
 from .word_hashes import slice_hashes
 
 END_ID = 2
-_RUN_CHARS = 2_000_000
+_RUN_CHARS = 1_000_000
 _PIECES_PER_LINE = 64
+_TEXTS_PER_CALL = 256
 _BYTES = np.arange(256)
 _SOLID = (_BYTES > 32) & (_BYTES < 127)
 _LETTER = np.isin(_BYTES, np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", np.uint8))
@@ -41,6 +42,13 @@ def default_tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def in_small_batches(batches, rows: int = 1000):
+    """The same rows in batches of at most ``rows``, so that few texts and ids are held at a time."""
+    for batch in batches:
+        for k in range(0, batch.num_rows, rows):
+            yield batch.slice(k, rows)
+
+
 def _behind(flags: np.ndarray, by: int = 1) -> np.ndarray:
     """For each place, the flag ``by`` places before it."""
     moved = np.zeros(len(flags), bool)
@@ -70,7 +78,7 @@ class WordEncoder:
     came up again since it last forgot some.
     """
 
-    def __init__(self, tokenizer: str, width: int = 4, most_pieces: int = 2_000_000):
+    def __init__(self, tokenizer: str, width: int = 4, most_pieces: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -90,9 +98,12 @@ class WordEncoder:
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and how many each has."""
-        found = [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), self._type, sizes.sum()), sizes
+        parts, sizes = [np.empty(0, self._type)], []
+        for k in range(0, len(texts), _TEXTS_PER_CALL):  # the library's results are many times larger than the ids
+            found = [x.ids for x in self._tokenizer.encode_batch_fast(texts[k:k + _TEXTS_PER_CALL], add_special_tokens=False)]
+            parts.append(np.fromiter(chain.from_iterable(found), self._type))
+            sizes += map(len, found)
+        return np.concatenate(parts), np.array(sizes, np.int64)
 
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The same for pieces that are a space and letters, encoded many to a line."""
@@ -129,7 +140,7 @@ class WordEncoder:
         return self._ids[np.repeat(first - stops + size, size) + np.arange(stops[-1] if len(stops) else 0)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as bytes; works through about two million characters at a time."""
+        """The ids of each text, as bytes; works through about a million characters at a time."""
         found, run, size = [], [], 0
         for text in texts:
             run.append(text)
