@@ -9,7 +9,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from devpulse import schemas
-from devpulse.operators import anomaly, boosting, clustering, explain, forecast, isolation
+from devpulse.operators import anomaly, boosting, clustering, density, explain, forecast, isolation
 from devpulse.plans import cluster_jobs, forecast_jobs, inputs, refresh_jobs
 
 
@@ -46,7 +46,7 @@ def test_isolation_forest_flags_planted_outliers(spark):
 
 def test_density_outliers_on_a_line(spark):
     df = spark.createDataFrame([(f"p{x}", float(x)) for x in (0, 1, 2, 10)], "developer string, x double")
-    out = {r.developer: r.dbscan_outlier for r in clustering.density_outliers(df, ["x"], eps=1.5).collect()}
+    out = {r.developer: r.dbscan_outlier for r in density.density_outliers(df, ["x"], eps=1.5).collect()}
     assert out == {"p0": False, "p1": False, "p2": False, "p10": True}
 
 
@@ -54,13 +54,55 @@ def test_density_outliers_match_brute_force(spark):
     rng = np.random.default_rng(3)
     pts = np.vstack([rng.normal(0, 0.6, size=(40, 3)), rng.uniform(-6, 6, size=(20, 3)), [[0.1, 0.1, 0.1]] * 3])
     df = spark.createDataFrame([(f"p{i}", *map(float, p)) for i, p in enumerate(pts)], "developer string, a double, b double, c double")
-    got = {r.developer: (r.is_core, r.dbscan_outlier) for r in clustering.density_outliers(df, ["a", "b", "c"]).collect()}
+    got = {r.developer: (r.is_core, r.dbscan_outlier) for r in density.density_outliers(df, ["a", "b", "c"]).collect()}
     d = np.sqrt(((pts[:, None] - pts[None]) ** 2).sum(-1))
     core = (d <= 1.5).sum(1) >= 3
     noise = ~core & ~((d <= 1.5) & core[None, :]).any(1)
     assert got == {f"p{i}": (bool(core[i]), bool(noise[i])) for i in range(len(pts))}
 
 
+def _brute_force_density(pts, eps=1.5, min_samples=3):
+    near = np.sqrt(((pts[:, None] - pts[None]) ** 2).sum(-1)) <= eps
+    core = near.sum(1) >= min_samples
+    return core, ~core & ~(near & core[None, :]).any(1)
+
+
+def test_density_outliers_match_brute_force_over_many_boxes(spark):
+    """Neighbours in other boxes count; so do ties, repeated points and a crowd dense in three of seven features only."""
+    rng = np.random.default_rng(5)
+    flat = np.hstack([rng.normal(0, 0.1, size=(300, 3)), rng.uniform(-4, 4, size=(300, 4))])
+    pts = np.vstack([flat, rng.integers(0, 4, size=(150, 7)), rng.uniform(-9, 9, size=(40, 7)), [[8.0] * 7] * 3, [[-8.0] * 7] * 2])
+    names = list("abcdefg")
+    df = spark.createDataFrame([(f"p{i}", *map(float, p)) for i, p in enumerate(pts)],
+                               "developer string, " + ", ".join(f"{c} double" for c in names))
+    core, noise = _brute_force_density(pts)
+    assert core.any() and noise.any() and (~core & ~noise).any()
+    got = {r.developer: (r.is_core, r.dbscan_outlier)
+           for r in density.density_outliers(df, names, box_points=32).collect()}
+    assert got == {f"p{i}": (bool(core[i]), bool(noise[i])) for i in range(len(pts))}
+
+
+def test_density_outliers_of_no_rows_and_of_missing_values(spark):
+    schema = "developer string, x double, y double"
+    assert density.density_outliers(spark.createDataFrame([], schema), ["x", "y"]).count() == 0
+    rows = [("a", None, 1.0), ("b", 0.0, 1.0), ("c", 0.0, 1.0), ("d", 0.1, 1.0)]
+    got = {r.developer: (r.is_core, r.dbscan_outlier)
+           for r in density.density_outliers(spark.createDataFrame(rows, schema), ["x", "y"]).collect()}
+    assert got == {"a": (False, True), "b": (True, False), "c": (True, False), "d": (True, False)}
+
+
+def test_boxes_near_a_point_are_few_in_a_crowd_dense_in_three_features(spark):
+    rng = np.random.default_rng(6)
+    pts = np.hstack([rng.normal(0, 0.1, size=(60_000, 3)), rng.uniform(-20, 20, size=(60_000, 4))])
+    boxes = density.Boxes(pts[::50])
+    home = boxes.home(pts)
+    assert boxes.count > 60 and np.bincount(home).max() < 3_000
+    visits = np.zeros((len(pts), boxes.count), dtype=bool)
+    for box, rows in boxes.near(pts, 1.5):
+        visits[rows, box] = True
+    assert visits[np.arange(len(pts)), home].all() and visits.sum() < 3 * len(pts)
+
+
 def test_silhouette_matches_brute_force(spark):
     rng = np.random.default_rng(1)
     pts = rng.normal(size=(40, 2))
