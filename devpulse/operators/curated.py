@@ -18,7 +18,8 @@ def curated_events(raw: DataFrame, tracked: DataFrame) -> DataFrame:
 
     A redelivered event keeps the values of its earliest shard. Copies are
     told apart over the whole archive, so payloads of untracked repositories
-    are blanked before that shuffle rather than carried through it.
+    are blanked before that shuffle rather than carried through it. An event
+    without an account stays, with no developer.
     """
     repos = tracked.where("active").select(
         "repo_id", F.regexp_replace("repo_name", r"^\s+|\s+$", "").alias("repo_name"), "team", F.lit(True).alias("_tracked"))
@@ -27,5 +28,5 @@ def curated_events(raw: DataFrame, tracked: DataFrame) -> DataFrame:
     marked = events.join(repos, "repo_id", "left").withColumn("payload", F.when(F.col("_tracked"), F.col("payload")))
     delivery = F.row_number().over(Window.partitionBy("event_id").orderBy("period"))
     once = marked.withColumn("_delivery", delivery).where((F.col("_delivery") == 1) & F.col("_tracked"))
-    return once.join(current_logins(raw), "developer_id").select(
+    return once.join(current_logins(raw), "developer_id", "left").select(
         "event_id", "created_at", "event_type", "repo_id", "repo_name", "team", "developer_id", "developer", "payload")

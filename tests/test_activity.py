@@ -36,6 +36,13 @@ def test_curated_events_are_unique_and_follow_renames(spark):
     assert curated.curated_events(raw, tracked).count() == 2
 
 
+def test_curated_events_keep_events_without_an_account(spark):
+    raw = spark.createDataFrame([event(1, "PushEvent", None, (5, "a/b"), "{}", at(1)),
+                                 event(2, "PushEvent", (7, "eve"), (5, "a/b"), "{}", at(1))], schemas.ARCHIVE)
+    tracked = spark.createDataFrame([(5, "a/b", None, True, None, "main")], schemas.TRACKED_REPOS)
+    assert {r.event_id: r.developer for r in curated.curated_events(raw, tracked).collect()} == {1: None, 2: "eve"}
+
+
 def reviews_and_requests(spark):
     nested = '{"pull_request":{"number":%s},"review":{"state":"%s"}}'
     raw = spark.createDataFrame([

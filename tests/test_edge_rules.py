@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 
@@ -48,6 +49,18 @@ def test_csv_keeps_texts_that_look_like_null(spark, scratch):
         f"Row(t={r[0]!r})" for r in rows)
 
 
+def test_csv_tells_null_from_empty_text_and_leaves_texts_as_they_are(spark, scratch):
+    # Made-up texts with the characters that CSV readers trip over.
+    texts = [None, "", "\\N", "\\x", '""', '"', " ", "a,b", 'c\\"d', "l1\r\nl2"]
+    df = spark.createDataFrame([(t, i if i % 3 else None) for i, t in enumerate(texts)], "t string, n int").coalesce(1)
+    for quote_all in (False, True):
+        export_csv(df, f"{scratch}/texts-{quote_all}", quote_all)
+        assert read_csv_table(spark, f"{scratch}/texts-{quote_all}", "t string, n int", quote_all).collect() == df.collect()
+    part, = glob.glob(f"{scratch}/texts-False/*.csv")
+    with open(part, newline="") as lines:
+        assert lines.read().startswith('t,n\n,\n"",1\n\\N,2\n\\x,\n')
+
+
 def test_ranks_over_thousands_of_ranges(spark):
     df = spark.range(4200).select((F.col("id") * 11 % 4200).alias("v"))
     ranks = {r.v: r.rows_before for r in value_ranks(df, "v", per_range=2).collect()}
