@@ -145,7 +145,8 @@ def nearest_vectors(points: DataFrame, queries: DataFrame, k: int = 5, relax: fl
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(query_ids[q]), pa.array(ids[hit]), pa.array(cosine(asked[q], rows[hit]))], ["query_id", "vec_id", "score"])
 
-    hits = visits.join(trees, ["dim", "shard"]).mapInArrow(search, "query_id long, vec_id long, score double")
+    # Visits repeat the queries for every shard, so sizes estimated from the queries must not lead to a broadcast.
+    hits = visits.hint("merge").join(trees, ["dim", "shard"]).mapInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -236,6 +236,14 @@ def test_vectors_equal_brute_force(spark):
     assert vector_search.nearest_vectors(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_queries_repeated_for_every_shard_are_not_broadcast(spark):
+    rng = np.random.default_rng(6)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.standard_normal((200, 4)))], "vec_id long, embedding array<float>")
+    found = vector_search.nearest_vectors(df, df.where("vec_id % 5 = 0"), shard_rows=20)
+    assert len(found.collect()) == 200
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_groups_larger_than_a_leaf_keep_all_links(spark):
     rng = np.random.default_rng(4)
     unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
