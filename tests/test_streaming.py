@@ -9,6 +9,8 @@ from devpulse import schemas
 from devpulse.operators import monitoring
 from devpulse.operators.incremental import IncrementalTables
 from devpulse.plans import inputs, stream_jobs
+from devpulse.plans.parallel import run_all
+from devpulse.sources.claims import exclusive
 from devpulse.streaming import daily as daily_stream
 from devpulse.streaming import runs
 
@@ -108,3 +110,22 @@ def test_many_batches_are_read_from_few_runs(spark, scratch):
 
 def test_live_table_without_any_batch_is_empty(spark, scratch):
     assert daily_stream.read_live_table(spark, os.path.join(scratch, "no_sink")).count() == 0
+
+
+def test_runs_started_together_take_turns(spark, sf0001, scratch):
+    data = os.path.join(scratch, "shared_archive")
+    inputs.archive(spark, sf0001, None).write.parquet(f"{data}/gh_events.parquet")
+    inputs.tracked(spark, sf0001).write.parquet(f"{data}/tracked_repos.parquet")
+    jobs = (stream_jobs.stream_daily_metrics, stream_jobs.stream_health_metrics, stream_jobs.stream_daily_metrics)
+    first, gauges, second = run_all([lambda job=job: job(spark, data) for job in jobs])
+    batch = _rows(inputs.daily(spark, data).select(*schemas.DAILY.fieldNames()))
+    assert _rows(first) == _rows(second) == batch and gauges.count() == 1
+
+
+def test_a_claim_left_by_a_dead_run_is_passed_over(spark, scratch):
+    left = os.path.join(scratch, "left_claims")
+    os.makedirs(left)
+    open(os.path.join(left, "4"), "w").close()
+    with exclusive(spark, os.path.join(scratch, "left"), patience=0.5):
+        assert {name for name in os.listdir(left) if name.isdigit()} == {"4", "5"}
+    assert {name for name in os.listdir(left) if name.isdigit()} == {"4"}
