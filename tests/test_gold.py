@@ -134,3 +134,10 @@ def test_ledger_tells_what_a_table_was_made_from(spark, scratch):
     tables.replace_table(spark.range(3), "noted", "notes", root, source="b")
     assert tables.current_table(spark, "noted", "a", "notes", root) is None
     assert tables.current_table(spark, "noted", "b", "notes", root).count() == 3
+
+
+def test_published_rows_outlive_the_table_they_were_written_to(spark, scratch):
+    root = f"{scratch}/published"
+    first = inputs.publish(spark.range(3), "published_rows", root)
+    inputs.publish(spark.range(5), "published_rows", root)
+    assert first.count() == 3 and spark.read.table("gold.published_rows").count() == 5
