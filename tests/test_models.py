@@ -270,6 +270,13 @@ def test_boosting_starts_from_the_mean_and_stops_when_validation_gains_nothing(s
     assert boosting.boost(train, valid.limit(0), rounds=2, depth=1).getNumTrees == 3
 
 
+def test_boosting_takes_no_more_partitions_than_cores_for_few_rows(spark, monkeypatch):
+    cores, rows = spark.sparkContext.defaultParallelism, spark.range(0, 3000, 1, 60)
+    assert boosting.for_rounds(rows).rdd.getNumPartitions() == cores
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 100)
+    assert boosting.for_rounds(rows).rdd.getNumPartitions() == 30
+
+
 def test_explanations_load_a_model_of_the_same_rows_only(spark, scratch, monkeypatch):
     days = [(dt.date(2026, 1, 1) + dt.timedelta(days=d), "a/b", f"dev{i}", *[(3 * d + i * c) % 7 for c in range(len(schemas.DAILY_COUNTS))])
             for d in range(16) for i in range(4)]
