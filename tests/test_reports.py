@@ -149,6 +149,16 @@ def test_health_metrics_without_model_tables(spark):
     assert rows["alerts_total"] == -1 and rows["latest_week_commits"] == 2 and rows["hours_since_date"] == 48.0
 
 
+def test_models_of_a_report_share_the_daily_rows(spark, sf0001, monkeypatch):
+    from devpulse.plans import inputs, report_jobs
+    reads, archive = [], inputs.archive
+    monkeypatch.setattr(inputs, "archive", lambda *a, **k: reads.append(a) or archive(*a, **k))
+    assert report_jobs.insights_digest_job(spark, sf0001).count() > 0
+    assert len(reads) == 2  # the daily rows, and the gold tables
+    assert report_jobs.health_metrics_job(spark, sf0001).count() > 0
+    assert len(reads) == 3
+
+
 def test_sessions_of_a_busy_day_do_not_depend_on_its_blocks(spark):
     import random
 
