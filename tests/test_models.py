@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import math
+import threading
 
 import numpy as np
 from pyspark.ml.regression import GBTRegressor
@@ -305,6 +306,30 @@ def test_a_failed_job_is_reported_and_later_jobs_run(spark):
     assert [tuple(r) for r in report] == [(1, "first", "FAIL", None, "no rows"), (2, "second", "OK", 3, None)]
 
 
+def test_the_boosted_model_is_fitted_while_earlier_jobs_run(spark, monkeypatch):
+    """Its failure belongs to the job that needs it."""
+    begun = threading.Event()
+
+    def fit(*_):
+        begun.set()
+        raise ValueError("no model")
+
+    def clusters(*_, **__):
+        assert begun.wait(20)
+        return spark.range(2)
+
+    monkeypatch.setattr(refresh_jobs.gold_jobs, "refreshed_activity", lambda *_: (spark.range(1), spark.range(1)))
+    monkeypatch.setattr(forecast_jobs, "boosted_model", fit, raising=False)
+    monkeypatch.setattr(cluster_jobs, "cluster_developers", clusters)
+    for jobs, name in ((refresh_jobs.anomaly_jobs, "burnout_alerts"), (cluster_jobs, "weekly_reconstruction_anomalies"),
+                       (refresh_jobs.strategy_jobs, "sprint_strategy_report")):
+        monkeypatch.setattr(jobs, name, lambda *_, **__: spark.range(3))
+    monkeypatch.setattr(forecast_jobs, "multi_week_forecast", lambda *_, **__: 1 / 0)
+    report = refresh_jobs.refresh_model_tables(spark, "").orderBy("position").collect()
+    assert [(r.status, r.row_count) for r in report] == [("OK", 2), ("OK", 3), ("FAIL", None), ("FAIL", None), ("OK", 3), ("OK", 3)]
+    assert report[2].error == "no model"
+
+
 def test_every_tree_samples_the_whole_table(spark):
     rows = spark.range(40_000).select("id", F.rand(1).alias("x"))
     nodes, psi = isolation.fit_isolation_forest(rows, ["x"], ["id"], trees=5)
@@ -333,6 +358,17 @@ def test_capped_silhouette_is_near_the_exact_one(spark):
     assert exact.clusters == near.clusters == 3 and abs(exact.silhouette - near.silhouette) < 1 / math.sqrt(600)
 
 
+def test_silhouettes_of_several_clusterings_equal_those_of_each(spark):
+    rng = np.random.default_rng(8)
+    rows = [(str(k), k % 3, 0, int(k == 7), *map(float, rng.normal(4 * (k % 3), 1, 2))) for k in range(60)]
+    points = spark.createDataFrame(rows, "developer string, c int, one int, alone int, x double, y double")
+    both = {r.label: (r.clusters, r.silhouette) for r in clustering.silhouettes(points, ["x", "y"], ["c", "one", "alone"], block_rows=16).collect()}
+    assert both["one"] == (1, None)
+    for label in ("c", "alone"):
+        single = clustering.silhouette(points, ["x", "y"], label).first()
+        assert both[label][0] == single.clusters and math.isclose(both[label][1], single.silhouette, rel_tol=1e-9)
+
+
 def test_planted_developer_groups_are_recovered(spark, scratch):
     # Made-up daily rows: three groups far apart in every count, with no two developers alike.
     rows = [(dt.date(2026, 1, 5), "a/b", f"g{g}d{i}", *[g * 100 + (7 * i + 3 * c) % 11 for c in range(len(schemas.DAILY_COUNTS))])
