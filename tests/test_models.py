@@ -299,6 +299,16 @@ def test_explanations_load_a_model_of_the_same_rows_only(spark, scratch, monkeyp
     assert fits == ["gbt", "gbt"]
 
 
+def test_developer_codes_are_joined_once_for_all_fits(spark):
+    # Made-up daily rows: three developers with seven days each, so two rows have five days before them.
+    days = [(dt.date(2026, 1, d), "a/b", who, *[d + c for c in range(len(schemas.DAILY_COUNTS))])
+            for who in ("cy", "al", "bo") for d in range(1, 8)]
+    rows = forecast_jobs.model_rows(spark, "", with_codes=True, daily=spark.createDataFrame(days, schemas.DAILY))
+    assert sorted((r.developer, r.developer_code) for r in rows.collect()) == [
+        ("al", 0), ("al", 0), ("bo", 1), ("bo", 1), ("cy", 2), ("cy", 2)]
+    assert "Join" not in rows._jdf.queryExecution().analyzed().toString()
+
+
 def test_a_failed_job_is_reported_and_later_jobs_run(spark):
     def broken():
         raise ValueError("no rows")
